@@ -1,10 +1,12 @@
 """Black-Scholes pricing as native Spark column expressions.
 
-Spark has no ``erf``, so the standard normal CDF uses the double-precision
-algorithm of G. West, "Better approximations to cumulative normal functions"
-(Wilmott, 2005), after Hart (1968): a rational function for |x| < 7.07 and a
-continued fraction beyond. Everything stays inside whole-stage codegen; no row
-is sent to Python.
+Spark has no ``erf``. The normal tail uses Hart's (1968) rational
+approximation, as given by G. West, "Better approximations to cumulative
+normal functions" (Wilmott, 2005), for |x| < 4, and beyond it Laplace's
+continued fraction for the Mills ratio, evaluated to a fixed depth. Both keep
+relative accuracy in the far tail (within about 2e-13 of ``erfc`` up to 37
+standard deviations), which matters for deep out-of-the-money options.
+Everything stays inside whole-stage codegen; no row is sent to Python.
 """
 
 from __future__ import annotations
@@ -33,11 +35,13 @@ HART_DENOMINATOR = (
     793.826512519948,
     440.413735824752,
 )
-# Where the rational form hands over to the continued fraction, the cut-off
-# beyond which the tail is taken as zero, and sqrt(2 * pi).
-HART_SWITCH = 7.07106781186547
+# Where the rational form hands over to the continued fraction, the depth of
+# the continued fraction, the cut-off beyond which the tail is taken as zero,
+# and sqrt(2 * pi).
+HART_SWITCH = 4.0
+FRACTION_DEPTH = 40
 TAIL_CUTOFF = 37.0
-SQRT_2PI = 2.506628274631
+SQRT_2PI = 2.5066282746310002
 
 
 def _horner(coefficients, x: Column) -> Column:
@@ -47,14 +51,19 @@ def _horner(coefficients, x: Column) -> Column:
     return acc
 
 
+def mills_denominator(a: Column) -> Column:
+    """``a + 1/(a + 2/(a + 3/(...)))`` to :data:`FRACTION_DEPTH` levels (1 / Mills ratio)."""
+    acc = a
+    for k in range(FRACTION_DEPTH, 0, -1):
+        acc = a + F.lit(float(k)) / acc
+    return acc
+
+
 def normal_tail(a: Column) -> Column:
     """P(Z > a) for a >= 0, accurate to double precision."""
     gauss = F.exp(-(a * a) / F.lit(2.0))
     rational = gauss * _horner(HART_NUMERATOR, a) / _horner(HART_DENOMINATOR, a)
-    fraction = a + F.lit(1.0) / (
-        a + F.lit(2.0) / (a + F.lit(3.0) / (a + F.lit(4.0) / (a + F.lit(0.65))))
-    )
-    continued = gauss / fraction / F.lit(SQRT_2PI)
+    continued = gauss / mills_denominator(a) / F.lit(SQRT_2PI)
     return (
         F.when(a >= F.lit(TAIL_CUTOFF), F.lit(0.0))
         .when(a < F.lit(HART_SWITCH), rational)

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from optmargin.functions.pricing import (
+    FRACTION_DEPTH,
     HART_DENOMINATOR,
     HART_NUMERATOR,
     HART_SWITCH,
@@ -39,14 +40,20 @@ def _horner_sql(coefficients, x: str) -> str:
     return acc
 
 
+def _mills_sql(a: str) -> str:
+    acc = a
+    for k in range(FRACTION_DEPTH, 0, -1):
+        acc = f"({a} + {_d(float(k))} / {acc})"
+    return acc
+
+
 def sql_function_statements() -> list[str]:
     tail = (
         "CREATE OR REPLACE TEMPORARY FUNCTION norm_tail(a DOUBLE) RETURNS DOUBLE RETURN "
         f"CASE WHEN a >= {_d(TAIL_CUTOFF)} THEN 0e0 "
         f"WHEN a < {_d(HART_SWITCH)} THEN exp(-a * a / 2e0) * {_horner_sql(HART_NUMERATOR, 'a')} "
         f"/ {_horner_sql(HART_DENOMINATOR, 'a')} "
-        "ELSE exp(-a * a / 2e0) / (a + 1e0 / (a + 2e0 / (a + 3e0 / (a + 4e0 / (a + 0.65e0))))) "
-        f"/ {_d(SQRT_2PI)} END"
+        f"ELSE exp(-a * a / 2e0) / {_mills_sql('a')} / {_d(SQRT_2PI)} END"
     )
     cdf = (
         "CREATE OR REPLACE TEMPORARY FUNCTION norm_cdf(x DOUBLE) RETURNS DOUBLE RETURN "

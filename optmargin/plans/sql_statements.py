@@ -12,7 +12,9 @@ since DuckDB has no ``erf``; pricing is checked separately against Python's
 
 from __future__ import annotations
 
-from optmargin.functions.pricing import HART_DENOMINATOR, HART_NUMERATOR
+from optmargin.functions.pricing import (
+    FRACTION_DEPTH, HART_DENOMINATOR, HART_NUMERATOR, HART_SWITCH, SQRT_2PI, TAIL_CUTOFF,
+)
 
 TODAY = "DATE '2025-12-30'"
 YESTERDAY = "DATE '2025-12-29'"
@@ -168,12 +170,18 @@ def _horner(coefficients, x: str) -> str:
     return acc
 
 
+def _mills(a: str) -> str:
+    acc = a
+    for k in range(FRACTION_DEPTH, 0, -1):
+        acc = f"({a} + {float(k)!r} / {acc})"
+    return acc
+
+
 def _tail(a: str) -> str:
     return (
-        f"(CASE WHEN {a} >= 37.0 THEN 0.0 WHEN {a} < 7.07106781186547 "
+        f"(CASE WHEN {a} >= {TAIL_CUTOFF!r} THEN 0.0 WHEN {a} < {HART_SWITCH!r} "
         f"THEN exp(-{a} * {a} / 2.0) * {_horner(HART_NUMERATOR, a)} / {_horner(HART_DENOMINATOR, a)} "
-        f"ELSE exp(-{a} * {a} / 2.0) / ({a} + 1.0 / ({a} + 2.0 / ({a} + 3.0 / ({a} + 4.0 / ({a} + 0.65))))) "
-        f"/ 2.506628274631 END)"
+        f"ELSE exp(-{a} * {a} / 2.0) / {_mills(a)} / {SQRT_2PI!r} END)"
     )
 
 
