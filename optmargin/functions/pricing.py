@@ -44,26 +44,54 @@ TAIL_CUTOFF = 37.0
 SQRT_2PI = 2.5066282746310002
 
 
-def _horner(coefficients, x: Column) -> Column:
-    acc = F.lit(coefficients[0])
+def _double(x: float) -> str:
+    """A double literal in Spark SQL text (a bare ``1.5`` would be a decimal)."""
+    return f"{float(x)!r}D"
+
+
+def _horner_sql(coefficients, x: str) -> str:
+    acc = _double(coefficients[0])
     for c in coefficients[1:]:
-        acc = acc * x + F.lit(c)
+        acc = f"({acc} * {x} + {_double(c)})"
     return acc
 
 
-def mills_denominator(a: Column) -> Column:
+def mills_denominator_sql(a: str) -> str:
     """``a + 1/(a + 2/(a + 3/(...)))`` to :data:`FRACTION_DEPTH` levels (1 / Mills ratio)."""
     acc = a
     for k in range(FRACTION_DEPTH, 0, -1):
-        acc = a + F.lit(float(k)) / acc
+        acc = f"({a} + {_double(k)} / {acc})"
     return acc
 
 
-def normal_tail(a: Column) -> Column:
-    """P(Z > a) for a >= 0, accurate to double precision."""
+def normal_tail_sql(a: str) -> str:
+    """SQL text for P(Z > a), a >= 0, where ``a`` is a column reference or SQL expression.
+
+    Built as one expression string so it reaches the JVM in a single call.
+    """
+    gauss = f"exp(-({a}) * ({a}) / 2.0D)"
+    return (
+        f"CASE WHEN {a} >= {_double(TAIL_CUTOFF)} THEN 0.0D "
+        f"WHEN {a} < {_double(HART_SWITCH)} THEN {gauss} * {_horner_sql(HART_NUMERATOR, a)} "
+        f"/ {_horner_sql(HART_DENOMINATOR, a)} "
+        f"ELSE {gauss} / {mills_denominator_sql(a)} / {_double(SQRT_2PI)} END"
+    )
+
+
+def normal_tail(a) -> Column:
+    """P(Z > a) for a >= 0, accurate to double precision.
+
+    ``a`` is a column name (fast: the expression is sent as one SQL string)
+    or a Column (built operation by operation).
+    """
+    if isinstance(a, str):
+        return F.expr(normal_tail_sql(f"`{a}`"))
     gauss = F.exp(-(a * a) / F.lit(2.0))
     rational = gauss * _horner(HART_NUMERATOR, a) / _horner(HART_DENOMINATOR, a)
-    continued = gauss / mills_denominator(a) / F.lit(SQRT_2PI)
+    acc = a
+    for k in range(FRACTION_DEPTH, 0, -1):
+        acc = a + F.lit(float(k)) / acc
+    continued = gauss / acc / F.lit(SQRT_2PI)
     return (
         F.when(a >= F.lit(TAIL_CUTOFF), F.lit(0.0))
         .when(a < F.lit(HART_SWITCH), rational)
@@ -71,6 +99,13 @@ def normal_tail(a: Column) -> Column:
     )
 
 
+def _horner(coefficients, x: Column) -> Column:
+    acc = F.lit(coefficients[0])
+    for c in coefficients[1:]:
+        acc = acc * x + F.lit(c)
+    return acc
+
+
 def norm_cdf(x: Column) -> Column:
     """Standard normal CDF. Null and NaN give null."""
     x = F.when(~F.isnan(x), x)
@@ -121,51 +156,67 @@ def black_scholes(spot, strike, rate, vol, t, call_put) -> Column:
 
 
 def with_black_scholes(df, spot, strike, rate, vol, t, call_put, name: str):
-    """Add column ``name``: :func:`black_scholes` computed in staged projections.
+    """Add column ``name``: :func:`black_scholes` computed in staged projections."""
+    return with_black_scholes_many(df, strike, rate, vol, call_put, [(spot, t, name)])
+
+
+def with_black_scholes_many(df, strike, rate, vol, call_put, valuations):
+    """Add one Black-Scholes value per ``(spot, t, name)`` in ``valuations``.
 
     The CDF repeats its argument many times, so ``d1``, ``d2``, their absolute
-    values and normal tails each get their own projection. Catalyst does not
-    collapse projections that would duplicate non-trivial expressions, so the
-    generated code stays linear in size.
+    values and normal tails each get their own projection, shared by all
+    valuations. Catalyst does not collapse projections that would duplicate
+    non-trivial expressions, so generated code stays linear in size.
     """
-    spot, strike, rate, vol, t = (
-        F.col(c) if isinstance(c, str) else c for c in (spot, strike, rate, vol, t)
-    )
+    strike, rate, vol = (F.col(c) if isinstance(c, str) else c for c in (strike, rate, vol))
     call_put = F.col(call_put) if isinstance(call_put, str) else call_put
-    tmp = {k: f"__{name}_{k}" for k in ("ok", "put", "s", "k", "disc", "spread", "d1", "d2", "a1", "a2", "t1", "t2")}
-    c = {k: F.col(v) for k, v in tmp.items()}
-    ok = _valid_inputs(spot, strike, rate, vol, t)
-    staged = df.withColumns(
-        {
-            tmp["ok"]: ok,
-            tmp["put"]: F.coalesce(call_put == F.lit("P"), F.lit(False)),
-            tmp["s"]: spot,
-            tmp["k"]: strike,
-            tmp["disc"]: strike * F.exp(-rate * t),
-            tmp["spread"]: vol * F.sqrt(F.when(ok, t)),
-            tmp["d1"]: F.when(
-                ok & (vol * F.sqrt(F.when(ok, t)) > 0),
-                (F.log(spot / strike) + (rate + vol * vol / F.lit(2.0)) * t)
-                / (vol * F.sqrt(F.when(ok, t))),
+    temps = []
+
+    def tmp(name, key):
+        col = f"__{name}_{key}"
+        temps.append(col)
+        return col
+
+    put_col = tmp("bs", "put")
+    stage1 = {put_col: F.coalesce(call_put == F.lit("P"), F.lit(False))}
+    stage2, stage3, stage4, finals = {}, {}, {}, {}
+    for spot, t, name in valuations:
+        spot = F.col(spot) if isinstance(spot, str) else spot
+        t = F.col(t) if isinstance(t, str) else t
+        ok = _valid_inputs(spot, strike, rate, vol, t)
+        c = {k: tmp(name, k) for k in ("ok", "s", "disc", "spread", "d1", "d2", "a1", "a2", "t1", "t2")}
+        spread = vol * F.sqrt(F.when(ok, t))
+        stage1.update({
+            c["ok"]: ok,
+            c["s"]: spot,
+            c["disc"]: strike * F.exp(-rate * t),
+            c["spread"]: spread,
+            c["d1"]: F.when(
+                ok & (spread > 0),
+                (F.log(spot / strike) + (rate + vol * vol / F.lit(2.0)) * t) / spread,
             ),
-        }
-    )
-    staged = staged.withColumn(tmp["d2"], c["d1"] - c["spread"])
-    staged = staged.withColumns({tmp["a1"]: F.abs(c["d1"]), tmp["a2"]: F.abs(c["d2"])})
-    staged = staged.withColumns({tmp["t1"]: normal_tail(c["a1"]), tmp["t2"]: normal_tail(c["a2"])})
-    one = F.lit(1.0)
-    n_d1 = F.when(c["d1"] < 0, c["t1"]).otherwise(one - c["t1"])
-    n_d2 = F.when(c["d2"] < 0, c["t2"]).otherwise(one - c["t2"])
-    n_minus_d1 = F.when(c["d1"] < 0, one - c["t1"]).otherwise(c["t1"])
-    n_minus_d2 = F.when(c["d2"] < 0, one - c["t2"]).otherwise(c["t2"])
-    call = c["s"] * n_d1 - c["disc"] * n_d2
-    put = c["disc"] * n_minus_d2 - c["s"] * n_minus_d1
-    intrinsic_call = F.greatest(c["s"] - c["disc"], F.lit(0.0))
-    intrinsic_put = F.greatest(c["disc"] - c["s"], F.lit(0.0))
-    value = (
-        F.when(~c["ok"], F.lit(None).cast("double"))
-        .when(c["spread"] == 0, F.when(c["put"], intrinsic_put).otherwise(intrinsic_call))
-        .when(c["put"], put)
-        .otherwise(call)
-    )
-    return staged.withColumn(name, value).drop(*tmp.values())
+        })
+        stage2[c["d2"]] = F.col(c["d1"]) - F.col(c["spread"])
+        stage3[c["a1"]] = F.abs(F.col(c["d1"]))
+        stage3[c["a2"]] = F.abs(F.col(c["d2"]))
+        stage4[c["t1"]] = normal_tail(c["a1"])
+        stage4[c["t2"]] = normal_tail(c["a2"])
+        col = {k: F.col(v) for k, v in c.items()}
+        one = F.lit(1.0)
+        is_put = F.col(put_col)
+        n_d1 = F.when(col["d1"] < 0, col["t1"]).otherwise(one - col["t1"])
+        n_d2 = F.when(col["d2"] < 0, col["t2"]).otherwise(one - col["t2"])
+        n_minus_d1 = F.when(col["d1"] < 0, one - col["t1"]).otherwise(col["t1"])
+        n_minus_d2 = F.when(col["d2"] < 0, one - col["t2"]).otherwise(col["t2"])
+        call = col["s"] * n_d1 - col["disc"] * n_d2
+        put = col["disc"] * n_minus_d2 - col["s"] * n_minus_d1
+        intrinsic_call = F.greatest(col["s"] - col["disc"], F.lit(0.0))
+        intrinsic_put = F.greatest(col["disc"] - col["s"], F.lit(0.0))
+        finals[name] = (
+            F.when(~col["ok"], F.lit(None).cast("double"))
+            .when(col["spread"] == 0, F.when(is_put, intrinsic_put).otherwise(intrinsic_call))
+            .when(is_put, put)
+            .otherwise(call)
+        )
+    staged = df.withColumns(stage1).withColumns(stage2).withColumns(stage3).withColumns(stage4)
+    return staged.withColumns(finals).drop(*temps)

@@ -19,41 +19,13 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from optmargin.functions.pricing import (
-    FRACTION_DEPTH,
-    HART_DENOMINATOR,
-    HART_NUMERATOR,
-    HART_SWITCH,
-    SQRT_2PI,
-    TAIL_CUTOFF,
-)
-
-
-def _d(x: float) -> str:
-    return f"CAST({x!r} AS DOUBLE)"
-
-
-def _horner_sql(coefficients, x: str) -> str:
-    acc = _d(coefficients[0])
-    for c in coefficients[1:]:
-        acc = f"({acc} * {x} + {_d(c)})"
-    return acc
-
-
-def _mills_sql(a: str) -> str:
-    acc = a
-    for k in range(FRACTION_DEPTH, 0, -1):
-        acc = f"({a} + {_d(float(k))} / {acc})"
-    return acc
+from optmargin.functions.pricing import normal_tail_sql
 
 
 def sql_function_statements() -> list[str]:
     tail = (
         "CREATE OR REPLACE TEMPORARY FUNCTION norm_tail(a DOUBLE) RETURNS DOUBLE RETURN "
-        f"CASE WHEN a >= {_d(TAIL_CUTOFF)} THEN 0e0 "
-        f"WHEN a < {_d(HART_SWITCH)} THEN exp(-a * a / 2e0) * {_horner_sql(HART_NUMERATOR, 'a')} "
-        f"/ {_horner_sql(HART_DENOMINATOR, 'a')} "
-        f"ELSE exp(-a * a / 2e0) / {_mills_sql('a')} / {_d(SQRT_2PI)} END"
+        + normal_tail_sql("a")
     )
     cdf = (
         "CREATE OR REPLACE TEMPORARY FUNCTION norm_cdf(x DOUBLE) RETURNS DOUBLE RETURN "

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from optmargin.config import DEFAULT_CONFIG, MarginConfig
 from optmargin.functions.formatting import counterparty_label, round_cents
 from optmargin.operators.joins import broadcast_if
-from optmargin.operators.valuation import price_options
+from optmargin.functions.pricing import with_black_scholes_many
 
 
 def run_days(prices: DataFrame, today: dt.date, n: int) -> list[tuple[dt.date, dt.date]]:
@@ -84,8 +84,10 @@ def valuation_history(instruments: DataFrame, market: DataFrame, pairs, cfg: Mar
     )
     rate = F.lit(float(cfg.rate))
     prior_spot = "price_today" if cfg.prior_spot == "today" else "price_yesterday"
-    staged = price_options(staged, "price_today", "strike", rate, "volatility", "_t_today", "call_put", "_v_today")
-    staged = price_options(staged, prior_spot, "strike", rate, "volatility", "_t_prev", "call_put", "_v_prev")
+    staged = with_black_scholes_many(
+        staged, "strike", rate, "volatility", "call_put",
+        [("price_today", "_t_today", "_v_today"), (prior_spot, "_t_prev", "_v_prev")],
+    )
     return staged.select("isin", "as_of", (F.col("_v_today") - F.col("_v_prev")).alias("value_change"))
 
 

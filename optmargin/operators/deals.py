@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import Optional, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from optmargin.config import DEFAULT_CONFIG, MarginConfig, as_date
@@ -39,19 +39,18 @@ def current_deal_book(deals: DataFrame, columns: Optional[Sequence[str]] = None)
     """The live state of every deal: its highest version, unless that is a cancel.
 
     Re-sent rows are identical, so any copy of the top version will do. Row
-    order and arrival time do not matter. One shuffle by ``deal_id``; the
-    latest row is picked with ``max_by``, which Spark pre-aggregates map-side,
-    so re-sent copies and superseded versions shrink before the exchange.
-    Pass ``columns`` to carry only what a consumer needs through the shuffle.
+    order and arrival time do not matter. One shuffle by ``deal_id``: the top
+    row per deal is a ``row_number() = 1`` filter, which Spark plans as a
+    per-group limit applied map-side before the exchange as well as after it,
+    so superseded versions and re-sent copies shrink before the shuffle.
+    Columns a consumer does not select are pruned down to the scan; pass
+    ``columns`` to state them explicitly.
     """
     carried = [c for c in (columns or BOOK_COLUMNS) if c not in ("deal_id", "version")]
-    payload = F.struct(*[F.col(c) for c in carried + ["action"]])
-    latest = deals.groupBy("deal_id").agg(
-        F.max("version").alias("version"),
-        F.max_by(payload, F.col("version")).alias("_row"),
-    )
-    live = latest.where(F.col("_row.action") != F.lit(CANCEL))
-    return live.select("deal_id", "version", *[F.col(f"_row.{c}").alias(c) for c in carried])
+    latest_first = Window.partitionBy("deal_id").orderBy(F.col("version").desc())
+    ranked = deals.withColumn("_rank", F.row_number().over(latest_first))
+    live = ranked.where((F.col("_rank") == 1) & (F.col("action") != F.lit(CANCEL)))
+    return live.select("deal_id", "version", *carried)
 
 
 def deal_book_as_of(deals: DataFrame, as_of, columns: Optional[Sequence[str]] = None) -> DataFrame:

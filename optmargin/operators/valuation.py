@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from optmargin.config import DEFAULT_CONFIG, MarginConfig, as_date
-from optmargin.functions.pricing import with_black_scholes
+from optmargin.functions.pricing import with_black_scholes, with_black_scholes_many
 
 VALUATION_COLUMNS = (
     "instrument_id",
@@ -60,13 +60,10 @@ def revalue_instruments(
     staged = time_to_expiry(attach_market_data(instruments, market, cfg), cfg)
     rate = F.lit(float(cfg.rate))
     prior_spot = "price_today" if cfg.prior_spot == "today" else "price_yesterday"
-    staged = price_options(
-        staged, "price_today", "strike", rate, "volatility", "today_to_expiry",
-        "call_put", "value_today",
-    )
-    return price_options(
-        staged, prior_spot, "strike", rate, "volatility", "yesterday_to_expiry",
-        "call_put", "value_yesterday",
+    return with_black_scholes_many(
+        staged, "strike", rate, "volatility", "call_put",
+        [("price_today", "today_to_expiry", "value_today"),
+         (prior_spot, "yesterday_to_expiry", "value_yesterday")],
     )
 
 
