@@ -35,6 +35,29 @@ def series_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return joined.select("isin", change.alias("change")).where(F.col("change").isNotNull())
 
 
+def latest_snapshot(spark, base: str, before, schema: str) -> DataFrame:
+    """The master as of the latest day applied before ``before``, from its latest run.
+
+    ``base`` holds snapshots partitioned by ``applied`` (day) and ``run``; an
+    empty master is returned when there is none yet.
+    """
+    empty = spark.createDataFrame([], schema)
+    try:
+        stored = spark.read.parquet(base)
+    except Exception:
+        return empty
+    if not {"applied", "run"} <= set(stored.columns):
+        return empty
+    earlier = stored.where(F.col("applied") < F.lit(as_date(before)))
+    versions = earlier.select("applied", "run").distinct()
+    last = versions.orderBy(F.col("applied").desc(), F.col("run").desc()).limit(1).collect()
+    if not last:
+        return empty
+    applied, run = last[0]["applied"], last[0]["run"]
+    snapshot = stored.where((F.col("applied") == F.lit(applied)) & (F.col("run") == F.lit(run)))
+    return snapshot.select(*MASTER_COLUMNS)
+
+
 def apply_instrument_day(master: DataFrame, instruments: DataFrame, day) -> DataFrame:
     """Merge one day's instruments into a versioned (type 2) instrument master.
 

@@ -24,7 +24,7 @@ def current_deal_book(spark: SparkSession, data_dir: str, out: str | None = None
     incrementally.
     """
     raw = RawInputs.load(spark, data_dir)
-    path = out or job_dir(spark, "deal_book")
+    path = job_dir(spark, "deal_book", out)
     files.write_parquet(book_of(raw), path)
     return spark.read.parquet(path)
 
@@ -46,7 +46,7 @@ def enrich_deals(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_deals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Check every current deal; write the valid deals and the quarantine with reasons."""
     raw = RawInputs.load(spark, data_dir)
-    base = out or job_dir(spark, "validated_deals")
+    base = job_dir(spark, "validated_deals", out)
     inst = materialized_lookup(instruments_of(raw))
     checked = deals.validate_deals(book_of(raw), inst.df, DEFAULT_CONFIG, inst.small)
     files.write_parquet(checked, f"{base}/checked")

@@ -170,15 +170,17 @@ def margin_history(
 
     Each day D is valued against its previous business day with prices up to
     D, today's instruments and the current deals traded on or before D. The
-    result is written partitioned by ``as_of`` with dynamic partition
-    overwrite, so rerunning one day (``only_day``) replaces only that day.
+    result is appended partitioned by ``as_of`` and run; readers see each
+    day's latest run, so rerunning one day (``only_day``) replaces only that
+    day and nothing stored is deleted.
     """
     from optmargin.config import as_date
     from optmargin.operators.backfill import (
         margin_history as backfill, market_history, run_days, valuation_history,
     )
     from optmargin.plans.inputs import prices_of
-    from optmargin.session import job_dir
+    from optmargin.session import job_base, new_run_id
+    from optmargin.sources import files
 
     cfg = DEFAULT_CONFIG
     raw = RawInputs.load(spark, data_dir)
@@ -193,16 +195,20 @@ def margin_history(
         valuation_history(instruments_of(raw, cfg), market_history(prices, pairs, cfg.vol_obs), pairs, cfg), cfg
     )
     result = backfill(book, values.df, pairs, values.small)
-    path = out or job_dir(spark, "margin_history")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        result.write.mode("overwrite").partitionBy("as_of").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    path = job_base(spark, "margin_history", out)
+    stamped = result.withColumn("run", F.lit(new_run_id()))
+    files.write_parquet(stamped, path, partition_by=["as_of", "run"], mode="append")
     days = [d for d, _ in pairs]
-    stored = spark.read.parquet(path).where(F.col("as_of").isin(days))
-    return stored.select("as_of", "cpty_id", "counterpart", "margin_call")
+    return latest_history(spark, path).where(F.col("as_of").isin(days))
+
+
+def latest_history(spark: SparkSession, path: str) -> DataFrame:
+    """The stored backfill as readers see it: for each day, the rows of its latest run."""
+    stored = spark.read.parquet(path)
+    latest = stored.groupBy("as_of").agg(F.max("run").alias("run"))
+    return stored.join(latest, ["as_of", "run"], "left_semi").select(
+        "as_of", "cpty_id", "counterpart", "margin_call"
+    )
 
 
 def build_deals(
@@ -219,7 +225,7 @@ def build_deals(
     from optmargin.session import job_dir
     from optmargin.sources import files
 
-    base = out or job_dir(spark, "generated_deals")
+    base = job_dir(spark, "generated_deals", out)
     instruments = build_instruments(spark, data_dir, out=f"{base}/instruments")
     deals = sample_deals(spark, instruments, n_deals, n_cptys, seed)
     files.write_parquet(deals, f"{base}/deals")
@@ -229,16 +235,18 @@ def build_deals(
 def run_end_to_end(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Raw tables -> instruments, prices, deal book -> margin calls -> report file.
 
-    Every stage overwrites its own output from deterministic inputs, so a run
-    stopped at any point and started again gives the same files. Later stages
-    read the stored tables, which cuts lineage between stages.
+    Each run writes a complete new ``run=<id>`` folder inside ``out`` from
+    deterministic inputs, so a run stopped at any point and started again
+    gives the same files, and partial outputs of the stopped run are never
+    read. Later stages read the stored tables, which cuts lineage between
+    stages.
     """
     from optmargin.plans import deal_book, reference_data
     from optmargin.session import job_dir
     from optmargin.sources import files
 
     cfg = DEFAULT_CONFIG
-    base = out or job_dir(spark, "end_to_end")
+    base = job_dir(spark, "end_to_end", out)
     instruments = reference_data.build_instruments(spark, data_dir, out=f"{base}/instruments")
     prices = reference_data.clean_prices(spark, data_dir, out=f"{base}/prices")
     book = deal_book.current_deal_book(spark, data_dir, out=f"{base}/deal_book")

@@ -16,7 +16,7 @@ from optmargin.config import DEFAULT_CONFIG, MarginConfig, as_date
 from optmargin.operators import history, market, valuation
 from optmargin.operators.instruments import series_drop_reasons
 from optmargin.plans.inputs import RawInputs, instruments_of, market_of, prices_of, valuations_of
-from optmargin.session import job_dir
+from optmargin.session import job_base, job_dir, new_run_id
 from optmargin.sources import files
 from optmargin.sources.quotes import quote_quality, read_raw_quotes as parse_raw_quotes
 from optmargin.sources.series import (
@@ -34,24 +34,28 @@ def read_series(spark: SparkSession, data_dir: str, day=DEFAULT_CONFIG.today, re
     rejects table (default: below the shared folder).
     """
     raw = RawInputs.load(spark, data_dir)
-    path = rejects_path or f"{job_dir(spark, 'series_rejects')}/{as_date(day):%Y%m%d}"
-    series_rejects(raw.series_lines, day).write.mode("overwrite").parquet(path)
+    path = f"{job_dir(spark, 'series_rejects', rejects_path)}/{as_date(day):%Y%m%d}"
+    files.write_parquet(series_rejects(raw.series_lines, day), path)
     return parse_series(raw.series_lines, day)
 
 
 def build_instruments(spark: SparkSession, data_dir: str, out: str | None = None,
                       cfg: MarginConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Today's numbered table of tradable single-stock options, written and read back."""
+    """Today's numbered table of tradable single-stock options, written and read back.
+
+    Each run writes a new ``run=<id>`` folder inside ``out`` (default: below
+    the shared folder); earlier runs are left as they are.
+    """
     raw = RawInputs.load(spark, data_dir)
-    path = out or job_dir(spark, "instruments")
+    path = job_dir(spark, "instruments", out)
     files.write_parquet(instruments_of(raw, cfg), path)
     return spark.read.parquet(path)
 
 
 def clean_prices(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """One closing price per equity and date, written partitioned by equity."""
+    """One closing price per equity and date, written partitioned by equity (new run folder)."""
     raw = RawInputs.load(spark, data_dir)
-    path = out or job_dir(spark, "prices")
+    path = job_dir(spark, "prices", out)
     files.write_prices(prices_of(raw), path)
     return files.read_prices(spark, path)
 
@@ -150,21 +154,25 @@ def instrument_master_upsert(
 ) -> DataFrame:
     """Merge each day's instruments into a versioned master, one stored snapshot per day.
 
-    Applying day D reads the latest snapshot before D and overwrites only the
-    snapshot of D, so re-applying a day (or resuming after a stop) gives the
-    same table. Returns the snapshot of the last day.
+    The master is an append-only table of snapshots partitioned by the day
+    applied and the run that applied it. Applying day D starts from the latest
+    snapshot of the latest day before D and adds a new snapshot of D, so
+    re-applying a day (or resuming after a stop) yields the same master and
+    replaces what readers see for that day only. Returns the master after the
+    last day.
     """
     raw = RawInputs.load(spark, data_dir)
-    base = path or job_dir(spark, "instrument_master")
+    base = job_base(spark, "instrument_master", path)
     schema = (
         "isin string, valid_from date, valid_to date, product string, underlying string, "
         "call_put string, expiry date, strike double, exchange string, currency string, "
         "lot_size double"
     )
-    master = spark.createDataFrame([], schema)
+    run = new_run_id()
     for day in sorted(as_date(d) for d in days):
+        master = history.latest_snapshot(spark, base, before=day, schema=schema)
         merged = history.apply_instrument_day(master, instruments_of(raw, day=day), day)
-        snapshot = f"{base}/applied={day:%Y-%m-%d}"
-        files.write_parquet(merged, snapshot)
-        master = spark.read.parquet(snapshot)
-    return master
+        stamped = merged.withColumns({"applied": F.lit(day), "run": F.lit(run)})
+        files.write_parquet(stamped, base, partition_by=["applied", "run"], mode="append")
+    last = max(as_date(d) for d in days)
+    return history.latest_snapshot(spark, base, before=last + dt.timedelta(days=1), schema=schema)

@@ -1,8 +1,15 @@
-"""Session-level helpers: where jobs keep the tables they write."""
+"""Session-level helpers: where jobs keep the tables they write.
+
+Jobs never delete or overwrite what an earlier run left behind. Each run
+writes into a new ``run=<id>`` folder (ids sort by start time), and tables
+that accumulate across runs (backfills, stream outputs) are append-only and
+read back as their latest version.
+"""
 
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,6 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if path:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(path)
         return path.rstrip("/")
     path = spark.sparkContext.getCheckpointDir()
     if path:
@@ -31,13 +40,18 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
-def job_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
-    """A folder for one job's outputs below the shared folder.
+def new_run_id() -> str:
+    """A unique id that sorts by creation time."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
-    With ``fresh`` the folder name is unique to this call, so concurrent runs
-    never share outputs; otherwise reruns of the job reuse (and overwrite) it.
-    """
-    base = f"{shared_dir(spark)}/optmargin/{name}"
-    if fresh:
-        return f"{base}/{uuid.uuid4().hex}"
-    return base
+
+def job_base(spark: SparkSession, name: str, out: str | None = None) -> str:
+    """The folder a job owns: ``out`` if given, else one below the shared folder."""
+    if out:
+        return out.rstrip("/")
+    return f"{shared_dir(spark)}/optmargin/{name}"
+
+
+def job_dir(spark: SparkSession, name: str, out: str | None = None) -> str:
+    """A new folder for one run of a job, inside the folder the job owns."""
+    return f"{job_base(spark, name, out)}/run={new_run_id()}"

@@ -19,9 +19,15 @@ INSTRUMENTS_SCHEMA = (
 PRICES_SCHEMA = "equity string, date date, price double"
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Optional[list[str]] = None) -> None:
-    """Overwrite ``path`` with ``df`` in parallel, one file per task."""
-    writer = df.write.mode("overwrite")
+def write_parquet(
+    df: DataFrame, path: str, partition_by: Optional[list[str]] = None, mode: str = "errorifexists"
+) -> None:
+    """Write ``df`` to ``path`` in parallel, one file per task.
+
+    By default the path must not exist yet; ``mode='append'`` adds files to an
+    existing table. Nothing already stored is ever removed.
+    """
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -33,7 +39,7 @@ def write_prices(prices: DataFrame, path: str) -> None:
     Rows are clustered by equity first, so each equity's directory gets few
     files; readers restricted to a universe prune whole directories.
     """
-    prices.repartition("equity").write.mode("overwrite").partitionBy("equity").parquet(path)
+    prices.repartition("equity").write.mode("errorifexists").partitionBy("equity").parquet(path)
 
 
 def read_prices(spark: SparkSession, path: str, universe: Optional[Iterable[str]] = None) -> DataFrame:
@@ -45,9 +51,9 @@ def read_prices(spark: SparkSession, path: str, universe: Optional[Iterable[str]
 
 
 def write_table(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwrite ``path`` with a ``;``-separated text table with a header."""
+    """Write a new ``;``-separated text table with a header to ``path``."""
     out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).option("sep", ";").csv(path)
+    out.write.mode("errorifexists").option("header", True).option("sep", ";").csv(path)
 
 
 def read_vendor_codes(spark: SparkSession, path: str) -> DataFrame:
@@ -92,7 +98,7 @@ def write_report(report: DataFrame, path: str) -> None:
         formatted.repartition(1)
         .sortWithinPartitions("COUNTERPART", "cpty_id")
         .drop("cpty_id")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", True)
         .option("sep", ";")
         .option("nullValue", "")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from optmargin.sources import files
+from optmargin.streaming.deal_streams import append_batch, latest_batch
 from optmargin.sources.quotes import closing_prices, read_raw_quotes
 from optmargin.sources.tables import table_path
 from optmargin.streaming.sources import QUOTE_LINES_SCHEMA, read_stream, stream_dir
@@ -20,8 +20,9 @@ def stream_price_ingest(
     Parsing and drop rules are those of the batch job. The per-(equity, date)
     choice (lowest line number wins, repeated deliveries merge) is keyed
     streaming state; the price table, bounded by equities x trading days, is
-    rewritten from that state after each batch, partitioned by equity, so a
-    replayed batch writes the same table.
+    appended from that state after each batch as the batch's version,
+    partitioned by equity. Readers take the newest version, so a replayed
+    batch changes nothing and no stored file is deleted.
     """
     src = source or table_path(data_dir, "quote_lines")
     base = stream_dir(spark, "stream_price_ingest", src, out)
@@ -32,11 +33,11 @@ def stream_price_ingest(
     )
 
     def write_prices(batch: DataFrame, batch_id: int) -> None:
-        files.write_prices(batch, f"{base}/prices")
+        append_batch(batch, f"{base}/prices", batch_id, "equity")
 
     query = (
         best.writeStream.outputMode("complete").foreachBatch(write_prices)
         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return files.read_prices(spark, f"{base}/prices")
+    return latest_batch(spark, f"{base}/prices", ["equity", "date"]).select("equity", "date", "price")
