@@ -113,3 +113,29 @@ def parity_residuals(
         & F.col("call_value").isNotNull()
         & F.col("put_value").isNotNull()
     ).select(*keys, (F.col("call_value") - F.col("put_value") - forward).alias("residual"))
+
+
+def attribution_values(
+    instruments: DataFrame, market: DataFrame, cfg: MarginConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Split each instrument's day-over-day value change into time decay and price move.
+
+    ``time_decay`` = V(S_today, t_today) - V(S_today, t_yesterday): the change
+    with the spot held at today's close (the default margin's change).
+    ``price_move`` = V(S_today, t_yesterday) - V(S_yesterday, t_yesterday): the
+    change from the spot moving, at yesterday's time to expiry. Their sum is
+    the full change V(S_today, t_today) - V(S_yesterday, t_yesterday).
+    """
+    staged = time_to_expiry(attach_market_data(instruments, market, cfg), cfg)
+    rate = F.lit(float(cfg.rate))
+    valued = with_black_scholes_many(
+        staged, "strike", rate, "volatility", "call_put",
+        [("price_today", "today_to_expiry", "_v_now"),
+         ("price_today", "yesterday_to_expiry", "_v_held"),
+         ("price_yesterday", "yesterday_to_expiry", "_v_then")],
+    )
+    return valued.select(
+        "instrument_id", "isin", "underlying",
+        (F.col("_v_now") - F.col("_v_held")).alias("time_decay"),
+        (F.col("_v_held") - F.col("_v_then")).alias("price_move"),
+    )

@@ -307,3 +307,41 @@ def sql_margin_functions(spark: SparkSession, data_dir: str) -> DataFrame:
         ORDER BY counterpart, cpty_id
         """
     )
+
+
+def margin_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each counterparty's margin split into time decay and price move.
+
+    ``time_decay`` is the default margin call before rounding (spot held at
+    today's close); ``price_move`` is what yesterday-to-today spot moves add;
+    ``total`` is their sum, the margin call valued at yesterday's close for
+    yesterday. Each is null when any of the counterparty's legs is null.
+    Unrounded, so the parts add up.
+    """
+    from optmargin.functions.formatting import counterparty_label
+    from optmargin.operators.valuation import attribution_values
+
+    cfg = DEFAULT_CONFIG
+    raw = RawInputs.load(spark, data_dir)
+    inst = instruments_of(raw, cfg)
+    values = materialized_lookup(attribution_values(inst, market_of(raw, cfg), cfg), cfg)
+    book = book_of(raw, margin.MARGIN_BOOK_COLUMNS)
+    lookup = broadcast_if(values.df.select("isin", "time_decay", "price_move"), values.small)
+    shares = F.col("volume").cast("double") * F.col("lot_size")
+    valued = book.join(lookup, "isin").select(
+        "deal_id", "buyer_id", "seller_id",
+        (shares * F.col("time_decay")).alias("decay"),
+        (shares * F.col("price_move")).alias("move"),
+    )
+    legs = valued.select(F.inline(F.array(
+        F.struct(F.col("buyer_id").alias("cpty_id"), F.col("decay").alias("decay"), F.col("move").alias("move")),
+        F.struct(F.col("seller_id").alias("cpty_id"), (-F.col("decay")).alias("decay"), (-F.col("move")).alias("move")),
+    )))
+    sums = legs.groupBy("cpty_id").agg(
+        margin.null_if_any_null("decay").alias("time_decay"),
+        margin.null_if_any_null("move").alias("price_move"),
+    )
+    return sums.select(
+        "cpty_id", counterparty_label("cpty_id").alias("counterpart"), "time_decay", "price_move",
+        (F.col("time_decay") + F.col("price_move")).alias("total"),
+    )

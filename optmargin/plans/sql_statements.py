@@ -518,6 +518,17 @@ HAVING count(*) FILTER (WHERE call_put = 'C') = 1 AND count(*) FILTER (WHERE cal
    AND count(value_today) FILTER (WHERE call_put = 'C') = 1
    AND count(value_today) FILTER (WHERE call_put = 'P') = 1"""
 
+MARGIN_ATTRIBUTION_SQL = f"""
+SELECT d.cpty_id, 'CPTY ' || lpad(d.cpty_id, CAST(greatest(length(d.cpty_id), 4) AS INTEGER), '0') AS counterpart,
+       d.margin_call AS time_decay, t.margin_call - d.margin_call AS price_move, t.margin_call AS total
+FROM (
+  SELECT cpty_id, CASE WHEN count(*) = count(amount) THEN sum(amount) END AS margin_call
+  FROM ({_legs()}) GROUP BY cpty_id
+) d JOIN (
+  SELECT cpty_id, CASE WHEN count(*) = count(amount) THEN sum(amount) END AS margin_call
+  FROM ({_legs(_valuations(prior_spot="price_yesterday"))}) GROUP BY cpty_id
+) t ON d.cpty_id = t.cpty_id"""
+
 # Query name -> statement, for every job whose result SQL can state exactly.
 STATEMENTS = {
     "read_series": READ_SERIES_SQL,
@@ -565,4 +576,5 @@ STATEMENTS = {
     "series_changes": SERIES_CHANGES_SQL,
     "price_history_gaps": PRICE_HISTORY_GAPS_SQL,
     "valuation_parity_check": VALUATION_PARITY_CHECK_SQL,
+    "margin_attribution": MARGIN_ATTRIBUTION_SQL,
 }
