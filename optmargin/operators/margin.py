@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from optmargin.config import DEFAULT_CONFIG, MarginConfig
 from optmargin.functions.formatting import counterparty_label, position_change, round_cents
 from optmargin.operators.joins import broadcast_if
 

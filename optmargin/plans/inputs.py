@@ -2,9 +2,10 @@
 
 Derivations are lazy DataFrames, except the lookup-sized tables that the deal
 side joins (instruments, valuations): :func:`materialized_lookup` writes those
-once to the shared checkpoint folder. That cuts their lineage, so filters and
-joins on the deal side never re-inline the pricing expressions, and gives an
-exact row count to decide whether they may be broadcast.
+once as a Parquet table in a new folder below the shared folder and reads it
+back. That cuts their lineage, so filters and joins on the deal side never
+re-inline the pricing expressions, computes them once, and gives an exact row
+count (from Parquet metadata) to decide whether they may be broadcast.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from optmargin.operators.instruments import build_instruments
 from optmargin.operators.joins import within_bound
 from optmargin.operators.market import market_snapshot, restrict_universe
 from optmargin.operators.valuation import instrument_valuations
-from optmargin.session import shared_dir
+from optmargin.session import job_dir
 from optmargin.sources import tables
 from optmargin.sources.quotes import clean_prices
 
@@ -54,10 +55,12 @@ class Lookup:
     small: bool
 
 
-def materialized_lookup(df: DataFrame, cfg: MarginConfig = DEFAULT_CONFIG) -> Lookup:
-    """Checkpoint ``df`` to the shared folder and size it."""
-    shared_dir(df.sparkSession)
-    stored = df.checkpoint(eager=True)
+def materialized_lookup(df: DataFrame, cfg: MarginConfig = DEFAULT_CONFIG, name: str = "lookups") -> Lookup:
+    """Write ``df`` once to a new folder below the shared folder, read it back and size it."""
+    spark = df.sparkSession
+    path = job_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    stored = spark.read.parquet(path)
     rows = stored.count()
     return Lookup(stored, rows, within_bound(rows, cfg.broadcast_max_rows))
 
