@@ -41,13 +41,12 @@ def latest_snapshot(spark, base: str, before, schema: str) -> DataFrame:
     ``base`` holds snapshots partitioned by ``applied`` (day) and ``run``; an
     empty master is returned when there is none yet.
     """
+    from optmargin.session import table_exists
+
     empty = spark.createDataFrame([], schema)
-    try:
-        stored = spark.read.parquet(base)
-    except Exception:
-        return empty
-    if not {"applied", "run"} <= set(stored.columns):
+    if not table_exists(spark, base):
         return empty
+    stored = spark.read.parquet(base)
     earlier = stored.where(F.col("applied") < F.lit(as_date(before)))
     versions = earlier.select("applied", "run").distinct()
     last = versions.orderBy(F.col("applied").desc(), F.col("run").desc()).limit(1).collect()

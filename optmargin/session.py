@@ -40,6 +40,24 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+# Version of the folder layout below the shared folder; a new layout gets a
+# new name, so tables written by an older layout are never mixed into reads.
+LAYOUT = "v2"
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a readable table is stored at ``path`` (a missing path is not an error)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+
+
 def new_run_id() -> str:
     """A unique id that sorts by creation time."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -49,7 +67,7 @@ def job_base(spark: SparkSession, name: str, out: str | None = None) -> str:
     """The folder a job owns: ``out`` if given, else one below the shared folder."""
     if out:
         return out.rstrip("/")
-    return f"{shared_dir(spark)}/optmargin/{name}"
+    return f"{shared_dir(spark)}/optmargin/{LAYOUT}/{name}"
 
 
 def job_dir(spark: SparkSession, name: str, out: str | None = None) -> str:
