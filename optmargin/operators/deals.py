@@ -124,6 +124,11 @@ def _uniform(seed: int, field: str, modulus: Column | int) -> Column:
     return F.pmod(h, modulus.cast("long"))
 
 
+def instrument_count(instruments: DataFrame) -> int:
+    """Number of instruments, which bounds the ids a generated deal may draw."""
+    return instruments.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+
+
 def sample_deals(
     spark: SparkSession,
     instruments: DataFrame,
@@ -144,8 +149,7 @@ def sample_deals(
         raise ValueError("n_cptys must be at least 2 so a seller differs from the buyer")
     if n_deals < 0:
         raise ValueError("n_deals must not be negative")
-    counted = instruments.agg(F.count(F.lit(1)).alias("_n_instruments"))
-    n_instruments = counted.first()["_n_instruments"]
+    n_instruments = instrument_count(instruments)
     if n_instruments == 0:
         raise ValueError("the instrument table is empty")
     ids = spark.range(0, n_deals, 1, num_partitions).withColumnRenamed("id", "deal_no")

@@ -78,6 +78,30 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+DEAL_FILE_SCHEMA = (
+    "deal_id long, version int, action string, trade_time timestamp_ntz, received_time timestamp_ntz, "
+    "buyer_id string, seller_id string, volume int, isin string, product string, underlying string, "
+    "call_put string, expiry date, strike double, exchange string, currency string, lot_size double"
+)
+
+
+def read_deals(spark: SparkSession, path: str, schema: str = DEAL_FILE_SCHEMA) -> DataFrame:
+    """Read ``;``-separated deal files with a header and a fixed schema, bound by position.
+
+    Malformed rows are dropped when rows are parsed. Spark's CSV source can
+    answer a bare ``count()`` without parsing, so count the parsed rows (for
+    example after a projection of all columns) when malformed rows matter.
+    """
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("sep", ";")
+        .option("mode", "DROPMALFORMED")
+        .option("columnPruning", False)
+        .csv(path)
+    )
+
+
 def read_instruments(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(INSTRUMENTS_SCHEMA).parquet(path)
 

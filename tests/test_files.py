@@ -42,7 +42,7 @@ def test_vendor_codes_text_file(spark, scratch):
     codes = files.read_vendor_codes(spark, path).withColumnsRenamed(
         {"PRODUCT ID": "product_id", "LEGAL PRODUCT GROUP": "legal_product_group"}
     )
-    assert codes.count() == len(codes.collect()) == 3
+    assert len(codes.collect()) == 3
     assert [r.product_id for r in listed_option_products(codes).collect()] == ["AAA1"]
 
 
@@ -62,3 +62,17 @@ def test_table_text_round_trip(spark, scratch):
     back = spark.read.option("header", True).option("sep", ";").csv(path)
     assert_same_rows(back.collect(), pm.collect())
     assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1
+
+
+def test_deal_text_file(spark, scratch):
+    path = os.path.join(scratch, "deals.csv")
+    # Made-up deal file: one good row, one with a bad number, one short row.
+    header = ("deal_id;version;action;trade_time;received_time;buyer_id;seller_id;volume;isin;product;"
+              "underlying;call_put;expiry;strike;exchange;currency;lot_size")
+    good = "1;1;NEW;2025-06-01 10:00:00;2025-06-01 10:00:01;7;0123;5;XX1;P1;U;C;2026-01-16;1.25;XHEX;EUR;100.0"
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write("\n".join([header, good, good.replace(";5;", ";five;"), "2;1;NEW"]) + "\n")
+    deals = files.read_deals(spark, path).collect()
+    assert len(deals) == 1
+    row = deals[0]
+    assert (row.buyer_id, row.seller_id, row.volume) == ("7", "0123", 5)
