@@ -196,7 +196,9 @@ def margin_history(
     )
     result = backfill(book, values.df, pairs, values.small)
     path = job_base(spark, "margin_history", out)
-    stamped = result.withColumn("run", F.lit(new_run_id()))
+    # The result has one row per counterparty and day; clustering it by day
+    # writes one file per day folder instead of one per task and day.
+    stamped = result.withColumn("run", F.lit(new_run_id())).repartition("as_of")
     files.write_parquet(stamped, path, partition_by=["as_of", "run"], mode="append")
     days = [d for d, _ in pairs]
     return latest_history(spark, path).where(F.col("as_of").isin(days))
