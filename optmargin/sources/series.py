@@ -122,9 +122,11 @@ def classify_series_lines(lines: DataFrame) -> DataFrame:
         .when((F.col("_n") != 20) | ~parses, F.lit("malformed"))
         .otherwise(F.lit("data"))
     )
-    return typed.select(
-        "file_name", "line_no", "line", kind.alias("line_kind"), *[name for name, _ in SERIES_FIELDS]
-    )
+    # The parsed record leaves through a one-element ``inline``: filters on the
+    # kind or the fields (``line_kind = 'data'``, listing checks) then stay
+    # above it instead of being pushed down and re-evaluating every parse.
+    record = F.struct(kind.alias("line_kind"), *[F.col(name) for name, _ in SERIES_FIELDS])
+    return typed.select("file_name", "line_no", "line", F.inline(F.array(record)))
 
 
 def lines_of_file(lines: DataFrame, file_name: str) -> DataFrame:
