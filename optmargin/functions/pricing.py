@@ -39,7 +39,7 @@ HART_DENOMINATOR = (
 # the continued fraction, the cut-off beyond which the tail is taken as zero,
 # and sqrt(2 * pi).
 HART_SWITCH = 4.0
-FRACTION_DEPTH = 40
+FRACTION_DEPTH = 24
 TAIL_CUTOFF = 37.0
 SQRT_2PI = 2.5066282746310002
 

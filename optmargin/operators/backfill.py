@@ -6,7 +6,8 @@ current deal traded on or before D contributes its position change.
 
 Per-deal work does not repeat per day: deal legs are first summed into a
 signed quantity per (counterparty, isin, first run day on which they count);
-only those sums are spread over the later days of the run. Value changes are
+only those sums are spread over the later days of the run, valued against a
+broadcast lookup and summed per (day, counterparty) in the same stage. Value changes are
 linear in quantity, so a day's margin is the sum over positions of
 quantity x value change. Price rows and instrument rows are spread over the
 run's days the same way, which bounds every intermediate table by the run
@@ -92,8 +93,9 @@ def valuation_history(instruments: DataFrame, market: DataFrame, pairs, cfg: Mar
 
 
 def position_history(book: DataFrame, pairs) -> DataFrame:
-    """Per (cpty_id, isin, as_of): signed shares (volume x lot size) of deals traded
-    on or before the day, with the number of legs and of null legs."""
+    """Signed shares (volume x lot size) per (cpty_id, isin, first run day counted),
+    with the number of legs and of null legs, plus the array of run days on
+    which they count (every run day on or after the first)."""
     days = [d for d, _ in pairs]
     shares = F.col("volume").cast("double") * F.col("lot_size")
     legs = book.select(
@@ -111,13 +113,7 @@ def position_history(book: DataFrame, pairs) -> DataFrame:
         F.count(F.lit(1)).alias("legs"),
         (F.count(F.lit(1)) - F.count("qty")).alias("null_legs"),
     )
-    spread = per_bucket.select(
-        "cpty_id", "isin", "qty", "legs", "null_legs",
-        F.explode(_days_on_or_after(days, F.col("_from"))).alias("as_of"),
-    )
-    return spread.groupBy("cpty_id", "isin", "as_of").agg(
-        F.sum("qty").alias("qty"), F.sum("legs").alias("legs"), F.sum("null_legs").alias("null_legs")
-    )
+    return per_bucket.withColumn("_days", _days_on_or_after(days, F.col("_from")))
 
 
 def margin_history(book: DataFrame, values: DataFrame, pairs, small_lookup: bool = False) -> DataFrame:
@@ -126,7 +122,13 @@ def margin_history(book: DataFrame, values: DataFrame, pairs, small_lookup: bool
     ``values`` is :func:`valuation_history` (one row per isin and day).
     """
     positions = position_history(book, pairs)
-    valued = positions.join(broadcast_if(values, small_lookup), ["isin", "as_of"])
+    # Each aggregated position is spread over its run days and valued in the
+    # same stage (the values are a broadcast lookup); the only shuffle after
+    # it carries partial sums per (day, counterparty).
+    spread = positions.select(
+        "cpty_id", "isin", "qty", "null_legs", F.explode("_days").alias("as_of")
+    )
+    valued = spread.join(broadcast_if(values, small_lookup), ["isin", "as_of"])
     amount = F.when(
         (F.col("null_legs") == 0) & F.col("value_change").isNotNull(),
         F.col("qty") * F.col("value_change"),
