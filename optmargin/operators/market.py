@@ -44,30 +44,35 @@ def volatility(prices: DataFrame, today=DEFAULT_CONFIG.today, n: int = 100) -> D
     )
 
 
-def log_returns(prices: DataFrame) -> DataFrame:
-    """Per equity, ``ln(price / previous price)`` for each observation after the first.
+def _with_log_returns(prices: DataFrame) -> DataFrame:
+    """Each price row with its previous observation's date and the log return to it.
 
-    Gaps between dates are allowed; a non-positive price makes the return null.
+    The first observation of an equity keeps its row with null ``prev_date``;
+    a non-positive price makes the return null.
     """
     w = Window.partitionBy("equity").orderBy("date")
-    prev_price = F.lag("price").over(w)
-    prev_date = F.lag("date").over(w)
     staged = prices.select(
         "equity",
         "date",
         "price",
-        prev_date.alias("prev_date"),
-        prev_price.alias("prev_price"),
+        F.lag("date").over(w).alias("prev_date"),
+        F.lag("price").over(w).alias("prev_price"),
     )
     positive = (F.col("price") > 0) & (F.col("prev_price") > 0)
-    return staged.where(F.col("prev_date").isNotNull()).select(
-        "equity",
-        "date",
-        "prev_date",
-        F.when(positive, F.log(F.col("price") / F.col("prev_price"))).alias("log_return"),
+    return staged.withColumn(
+        "log_return", F.when(positive, F.log(F.col("price") / F.col("prev_price")))
     )
 
 
+def log_returns(prices: DataFrame) -> DataFrame:
+    """Per equity, ``ln(price / previous price)`` for each observation after the first.
+
+    Gaps between dates are allowed; a non-positive price makes the return null.
+    """
+    staged = _with_log_returns(prices)
+    return staged.where(F.col("prev_date").isNotNull()).select("equity", "date", "prev_date", "log_return")
+
+
 def volatility_log_return(
     prices: DataFrame,
     today=DEFAULT_CONFIG.today,
@@ -76,10 +81,12 @@ def volatility_log_return(
 ) -> DataFrame:
     """Annualised deviation of daily log returns over the latest ``n`` observations.
 
-    ``returns`` counts the non-null returns; with none the volatility is null.
+    ``returns`` counts the non-null returns; with none (a single observation,
+    or only non-positive prices) the equity is still listed, with a null
+    volatility.
     """
     window = latest_observations(prices, today, n).select("equity", "date", "price")
-    returns = log_returns(window)
+    returns = _with_log_returns(window)
     return returns.groupBy("equity").agg(
         (F.stddev_pop("log_return") * F.lit(math.sqrt(trading_days))).alias("volatility"),
         F.count("log_return").alias("returns"),

@@ -151,7 +151,14 @@ _LOG_RETURNS_OF = """
 
 _VOLATILITY_LOG_RETURN = f"""
     SELECT equity, stddev_pop(log_return) * sqrt(252) AS volatility, count(log_return) AS returns
-    FROM ({_LOG_RETURNS_OF.format(src=f"SELECT equity, date, price FROM ({_latest()})")})
+    FROM (
+      SELECT equity,
+             CASE WHEN price > 0 AND prev_price > 0 THEN ln(price / prev_price) END AS log_return
+      FROM (
+        SELECT equity, price, lag(price) OVER (PARTITION BY equity ORDER BY date) AS prev_price
+        FROM ({_latest()})
+      )
+    )
     GROUP BY equity"""
 
 

@@ -71,3 +71,16 @@ def test_quotes(spark):
     qa, qb = q[a[0]], q[b[0]]
     assert (qa.lines, qa.repeated_lines, qa.data_lines, qa.malformed, qa.bad_price, qa.days) == (7, 0, 5, 2, 2, 1)
     assert (qb.lines, qb.repeated_lines, qb.data_lines, qb.days) == (6, 3, 1, 1)
+
+
+def test_log_return_volatility_keeps_single_observation(spark):
+    from optmargin.operators.market import volatility_log_return
+
+    prices = spark.createDataFrame(
+        [("ONE", dt.date(2025, 12, 30), 10.0),
+         ("TWO", dt.date(2025, 12, 29), 10.0), ("TWO", dt.date(2025, 12, 30), 11.0)],
+        "equity string, date date, price double",
+    )
+    got = {r.equity: (r.volatility, r.returns) for r in volatility_log_return(prices).collect()}
+    assert got["ONE"] == (None, 0)
+    assert got["TWO"] == (0.0, 1)
