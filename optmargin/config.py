@@ -36,8 +36,10 @@ class MarginConfig:
     vol_method: str = "price_level"
     universe: Optional[Sequence[str]] = None
     # Largest row count of a lookup-sized side (instruments, valuations,
-    # market data) that is shipped to every task instead of shuffled.
-    broadcast_max_rows: int = 2_000_000
+    # market data) that is shipped to every executor instead of shuffled.
+    # Valuation rows are about 60 bytes, so the default caps a broadcast near
+    # 60 MB; larger lookups are joined by a shuffle on isin instead.
+    broadcast_max_rows: int = 1_000_000
 
     def __post_init__(self):
         if self.prior_spot not in ("today", "yesterday"):

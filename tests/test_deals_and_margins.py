@@ -19,6 +19,7 @@ DEAL_SCHEMA = (
 
 
 def test_book_takes_highest_version(spark):
+    # Made-up feed rows: an out-of-order amendment, a cancel and a re-sent copy.
     rows = [
         (1, 1, "NEW", T, T, "a", "b", 5, "X1", 100.0),
         (1, 3, "AMEND", T, T, "a", "b", 7, "X1", 100.0),
