@@ -101,24 +101,35 @@ def price_on(prices: DataFrame, day=DEFAULT_CONFIG.today) -> DataFrame:
 def market_snapshot(prices: DataFrame, cfg: MarginConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per equity: volatility, today's and yesterday's closing price.
 
-    The window aggregate and the spot lookup are both keyed by equity, so
-    their join reuses that partitioning. An equity without a price on either
-    day has no row.
+    For price-level volatility one window pass keyed by equity ranks the
+    prices up to today, and the aggregate on the same partitioning takes the
+    deviation of the latest ``vol_obs`` prices and both spots: one shuffle of
+    the price table. An equity without a price on either day has no row.
     """
     today, yesterday = as_date(cfg.today), as_date(cfg.yesterday)
-    spots = prices.where(F.col("date").isin(today, yesterday)).groupBy("equity").agg(
-        F.max(F.when(F.col("date") == F.lit(today), F.col("price"))).alias("price_today"),
-        F.max(F.when(F.col("date") == F.lit(yesterday), F.col("price"))).alias("price_yesterday"),
-    )
+    date, price = F.col("date"), F.col("price")
     if cfg.vol_method == "log_return":
+        spots = prices.where(date.isin(today, yesterday)).groupBy("equity").agg(
+            F.max(F.when(date == F.lit(today), price)).alias("price_today"),
+            F.max(F.when(date == F.lit(yesterday), price)).alias("price_yesterday"),
+        )
         vol = volatility_log_return(prices, today, cfg.vol_obs, cfg.trading_days)
+        joined = vol.join(spots, "equity")
     else:
-        vol = volatility(prices, today, cfg.vol_obs)
-    return (
-        vol.join(spots, "equity")
-        .where(F.col("price_today").isNotNull() & F.col("price_yesterday").isNotNull())
-        .select("equity", "volatility", "price_today", "price_yesterday")
-    )
+        up_to_today = date <= F.lit(today)
+        latest_first = Window.partitionBy("equity").orderBy(up_to_today.desc(), date.desc())
+        ranked = prices.where(date <= F.lit(max(today, yesterday))).withColumn(
+            "_rank", F.row_number().over(latest_first)
+        )
+        in_window = up_to_today & (F.col("_rank") <= F.lit(cfg.vol_obs))
+        joined = ranked.groupBy("equity").agg(
+            F.stddev_pop(F.when(in_window, price)).alias("volatility"),
+            F.max(F.when(date == F.lit(today), price)).alias("price_today"),
+            F.max(F.when(date == F.lit(yesterday), price)).alias("price_yesterday"),
+        )
+    return joined.where(
+        F.col("price_today").isNotNull() & F.col("price_yesterday").isNotNull()
+    ).select("equity", "volatility", "price_today", "price_yesterday")
 
 
 def combine_market_data(*snapshots: DataFrame) -> DataFrame:

@@ -81,3 +81,12 @@ def test_generated_deals_are_reproducible(spark):
     assert {r.instrument_id for r in a} == set(range(7))
     with pytest.raises(ValueError):
         sample_deals(spark, inst, 10, 1)
+
+
+def test_shuffle_join_path_gives_same_margins(spark, sf001):
+    """With the broadcast bound at 0 every lookup join falls back to a shuffle join."""
+    from optmargin.config import DEFAULT_CONFIG
+
+    no_broadcast = DEFAULT_CONFIG.with_(broadcast_max_rows=0)
+    shuffled = margining.margin_calls_with(spark, sf001, no_broadcast)
+    assert shuffled.collect() == margining.margin_calls(spark, sf001).collect()

@@ -36,6 +36,23 @@ def _feed(paths, source):
                 os.link(os.path.join(p, name), os.path.join(source, f"{os.path.basename(p)}-{name}"))
 
 
+def _data_folders():
+    root = os.environ.get("TEST_DATA_DIR", "")
+    names = ["sf0.001"]
+    # The odd tables (nulls, repeated rows, repeated keys) sit beside the scale folders.
+    if root and os.path.isdir(os.path.join(root, "odd")):
+        names.append("odd")
+    return names
+
+
+@pytest.fixture(scope="module", params=_data_folders())
+def sf0001(request):
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(root, request.param)
+
+
 @pytest.fixture(scope="module")
 def deal_parts(spark, sf0001, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("deal-parts"))
