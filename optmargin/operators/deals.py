@@ -54,10 +54,15 @@ def current_deal_book(deals: DataFrame, columns: Optional[Sequence[str]] = None)
 
 
 def deal_book_as_of(deals: DataFrame, as_of, columns: Optional[Sequence[str]] = None) -> DataFrame:
-    """The book as it stood at ``as_of``, from rows received by then."""
+    """The book as it stood at ``as_of``, from rows received by then.
+
+    ``as_of`` is a wall-clock time like ``received_time`` (no time zone), so
+    the cut does not move with the session time zone.
+    """
     if isinstance(as_of, str):
         as_of = dt.datetime.fromisoformat(as_of)
-    received = deals.where(F.col("received_time") <= F.lit(as_of))
+    cut = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
+    received = deals.where(F.col("received_time") <= cut)
     return current_deal_book(received, columns)
 
 
