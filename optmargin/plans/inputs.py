@@ -11,6 +11,7 @@ count (from Parquet metadata) to decide whether they may be broadcast.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Optional, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,23 +28,36 @@ from optmargin.sources import tables
 from optmargin.sources.quotes import clean_prices
 
 
-@dataclass(frozen=True)
 class RawInputs:
-    series_lines: DataFrame
-    quote_lines: DataFrame
-    vendor_codes: DataFrame
-    product_map: DataFrame
-    deals: DataFrame
+    """The raw tables of a data folder, each opened on first use."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.data_dir = data_dir
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "RawInputs":
-        return cls(
-            series_lines=tables.series_lines(spark, data_dir),
-            quote_lines=tables.quote_lines(spark, data_dir),
-            vendor_codes=tables.vendor_codes(spark, data_dir),
-            product_map=tables.product_map(spark, data_dir),
-            deals=tables.deals(spark, data_dir),
-        )
+        return cls(spark, data_dir)
+
+    @cached_property
+    def series_lines(self) -> DataFrame:
+        return tables.series_lines(self.spark, self.data_dir)
+
+    @cached_property
+    def quote_lines(self) -> DataFrame:
+        return tables.quote_lines(self.spark, self.data_dir)
+
+    @cached_property
+    def vendor_codes(self) -> DataFrame:
+        return tables.vendor_codes(self.spark, self.data_dir)
+
+    @cached_property
+    def product_map(self) -> DataFrame:
+        return tables.product_map(self.spark, self.data_dir)
+
+    @cached_property
+    def deals(self) -> DataFrame:
+        return tables.deals(self.spark, self.data_dir)
 
 
 @dataclass(frozen=True)
