@@ -11,7 +11,7 @@ from optmargin.config import DEFAULT_CONFIG
 from optmargin.operators import margin
 from optmargin.operators.backfill import run_days
 from optmargin.plans import margining, reference_data
-from optmargin.plans.inputs import RawInputs, book_of, instruments_of, market_of, valuations_of, prices_of
+from optmargin.plans.inputs import RawInputs, book_of, instruments_of, prices_of, valuations_of
 
 D29, D30 = dt.date(2025, 12, 29), dt.date(2025, 12, 30)
 
