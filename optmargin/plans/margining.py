@@ -347,3 +347,22 @@ def margin_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
         "cpty_id", counterparty_label("cpty_id").alias("counterpart"), "time_decay", "price_move",
         (F.col("time_decay") + F.col("price_move")).alias("total"),
     )
+
+
+def margin_call_changes(spark: SparkSession, data_dir: str, n: int = 20, out: str | None = None) -> DataFrame:
+    """Day-over-day movement of each counterparty's margin call over the backfilled days.
+
+    From :func:`margin_history`: per counterparty, days in order, the call
+    on each day next to the call on the counterparty's previous backfilled
+    day, and their difference. A first day has no previous call; a null call
+    on either day gives a null change.
+    """
+    from pyspark.sql import Window
+
+    history = margin_history(spark, data_dir, n=n, out=out)
+    w = Window.partitionBy("cpty_id").orderBy("as_of")
+    return history.select(
+        "as_of", "cpty_id", "counterpart", "margin_call",
+        F.lag("as_of").over(w).alias("previous_as_of"),
+        F.lag("margin_call").over(w).alias("previous_call"),
+    ).withColumn("change", F.col("margin_call") - F.col("previous_call"))

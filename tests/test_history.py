@@ -65,3 +65,19 @@ def test_backfill_equals_daily_recomputation(spark, sf001, scratch):
     assert {r.as_of for r in again} == {pairs[-1][0]}
     stored = margining.latest_history(spark, scratch).collect()
     assert len(stored) == len(history)
+
+
+def test_margin_call_changes_follow_history(spark, sf001, scratch):
+    changes = margining.margin_call_changes(spark, sf001, n=4, out=scratch).collect()
+    by_cpty = {}
+    for r in changes:
+        by_cpty.setdefault(r.cpty_id, []).append(r)
+    for rows in by_cpty.values():
+        rows.sort(key=lambda r: r.as_of)
+        assert rows[0].previous_as_of is None and rows[0].change is None
+        for before, row in zip(rows, rows[1:]):
+            assert row.previous_as_of == before.as_of and row.previous_call == before.margin_call
+            if row.margin_call is None or before.margin_call is None:
+                assert row.change is None
+            else:
+                assert abs(row.change - (row.margin_call - before.margin_call)) < 1e-9
