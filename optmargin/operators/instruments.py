@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from optmargin.config import DEFAULT_CONFIG, MarginConfig
+from optmargin.operators.joins import broadcast_if, within_bound
 from optmargin.sources.series import read_series
 from optmargin.sources.vendor import filter_product_group, listed_option_products
 
@@ -92,14 +93,16 @@ ID_ORDER = ("product", "call_put", "expiry", "strike", "isin", "underlying",
             "exchange", "currency", "lot_size", "line_no")
 
 
-def assign_instrument_ids(instruments: DataFrame) -> DataFrame:
+def assign_instrument_ids(instruments: DataFrame, small_products: bool = False) -> DataFrame:
     """Number rows 0..n-1, gap-free, by product, type, expiry, strike, isin, then the rest.
 
     Rows are ranked within their product (a shuffle by product) and shifted by
     the number of rows in all earlier products. Counts come from the same
     partitioning as the ranks; only the per-product counts (one row per
     product, bounded by the product map) meet in one task for the running
-    offset. No step gathers all instruments into one task.
+    offset. No step gathers all instruments into one task. With
+    ``small_products`` (the product count is proven small) the offsets are
+    broadcast back to the ranked rows.
     """
     order = [F.col(c).asc_nulls_first() for c in ID_ORDER]
     within = Window.partitionBy("product").orderBy(*order[1:])
@@ -111,7 +114,7 @@ def assign_instrument_ids(instruments: DataFrame) -> DataFrame:
         .alias("_offset"),
     )
     return (
-        ranked.join(offsets, "product")
+        ranked.join(broadcast_if(offsets, small_products), "product")
         .withColumn("instrument_id", (F.col("_offset") + F.col("_rank") - 1).cast("long"))
         .drop("_rank", "_offset")
     )
@@ -152,9 +155,15 @@ def build_instruments_from_series(
     product_map: DataFrame,
     cfg: MarginConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Filter, map, gate, number and shape parsed series into instruments."""
+    """Filter, map, gate, number and shape parsed series into instruments.
+
+    Instruments have at most as many products as the product map has rows,
+    which bounds the per-product offsets; the map is counted (a metadata-only
+    scan for a stored table) to decide whether they may be broadcast.
+    """
     shaped = project_instruments(tradable_series(series, codes, product_map, cfg))
-    numbered = assign_instrument_ids(shaped)
+    small = within_bound(product_map.count(), cfg.broadcast_max_rows)
+    numbered = assign_instrument_ids(shaped, small)
     return numbered.select(*INSTRUMENT_COLUMNS)
 
 
