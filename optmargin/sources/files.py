@@ -43,8 +43,12 @@ def write_prices(prices: DataFrame, path: str) -> None:
 
 
 def read_prices(spark: SparkSession, path: str, universe: Optional[Iterable[str]] = None) -> DataFrame:
-    """Read prices written by :func:`write_prices`; ``universe`` prunes partitions."""
-    df = spark.read.parquet(path).select("equity", "date", "price")
+    """Read prices written by :func:`write_prices`; ``universe`` prunes partitions.
+
+    The schema is given, so the equity taken from folder names stays a string
+    (a name such as ``0123`` is not read as a number).
+    """
+    df = spark.read.schema(PRICES_SCHEMA).parquet(path).select("equity", "date", "price")
     if universe is not None:
         df = df.where(F.col("equity").isin(list(universe)))
     return df

@@ -40,4 +40,5 @@ def stream_price_ingest(
         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return latest_batch(spark, f"{base}/prices", ["equity", "date"]).select("equity", "date", "price")
+    schema = "date date, price double, batch_id long, equity string"
+    return latest_batch(spark, f"{base}/prices", ["equity", "date"], schema).select("equity", "date", "price")

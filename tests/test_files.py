@@ -76,3 +76,13 @@ def test_deal_text_file(spark, scratch):
     assert len(deals) == 1
     row = deals[0]
     assert (row.buyer_id, row.seller_id, row.volume) == ("7", "0123", 5)
+
+
+def test_prices_keep_digit_equity_names(spark, scratch):
+    # Made-up equity names made of digits, which folder-name type inference would turn into numbers.
+    rows = [("0123", dt.date(2025, 12, 30), 1.5), ("45", dt.date(2025, 12, 30), 2.5)]
+    path = os.path.join(scratch, "prices")
+    files.write_prices(spark.createDataFrame(rows, files.PRICES_SCHEMA), path)
+    back = files.read_prices(spark, path)
+    assert dict(back.dtypes)["equity"] == "string"
+    assert sorted(r.equity for r in back.collect()) == ["0123", "45"]
