@@ -18,9 +18,10 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables and checkpoints.
 
-    It is the folder named by ``spark.checkpoint.dir``. On a cluster it must be
-    set, since a machine-local folder is not visible to other executors. In
-    local mode a fresh temporary folder is made and registered once.
+    It is the folder named by ``spark.checkpoint.dir`` (or set with
+    ``SparkContext.setCheckpointDir``). On a cluster it must be set, since a
+    machine-local folder is not visible to other executors. In local mode a
+    fresh temporary folder is made and registered once with the context.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if path:
@@ -35,9 +36,8 @@ def shared_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
         )
     path = tempfile.mkdtemp(prefix="optmargin-")
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
-    return path
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 # Version of the folder layout below the shared folder; a new layout gets a
