@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from optmargin.llm import bpe
+from optmargin.llm import bpe, exact_dedup, mixing, simhash
 from optmargin.llm.tables import read_table
 
 
@@ -41,3 +41,23 @@ def token_digests(spark: SparkSession, documents: DataFrame) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`token_digests` of all documents."""
     return token_digests(spark, read_table(spark, data_dir, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the copy of its text that stays."""
+    return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its fingerprint over three-word shingles and its group within two bits."""
+    return simhash.near_duplicates(read_table(spark, data_dir, "documents"), words_per_shingle=3, distance=2)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document the mix of all sources takes."""
+    documents = read_table(spark, data_dir, "documents").select(
+        "doc_id", "source", mixing.word_count(F.col("text")).alias("size")
+    )
+    return mixing.sampled(documents).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
+    )
