@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from optmargin.llm import bpe, exact_dedup, mixing, simhash
+from optmargin.llm import bpe, exact_dedup, line_dedup, mixing, simhash, toxicity
 from optmargin.llm.tables import read_table
 
 
@@ -61,3 +61,20 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.sampled(documents).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
     )
+
+
+def toxic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic; one in five is kept from learning."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(~toxicity.held_out(F.col("doc_id"), 5))
+    return toxicity.score(documents, toxicity.learn(documents, labels)).select(
+        "doc_id",
+        toxicity.held_out(F.col("doc_id"), 5).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document has."""
+    return line_dedup.without_repeats(read_table(spark, data_dir, "documents"))

@@ -9,7 +9,7 @@ key grows with the number of its occurrences.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,19 @@ class Vocabulary:
         if flat:
             self.parts.append(pa.array(flat).dictionary_encode())
 
+    def add_texts(self, texts: Iterable[str], split: Callable[[str], list]) -> None:
+        """Split texts into words and add them, some at a time."""
+        some, chars = [], 0
+        for text in texts:
+            some.append(split(text))
+            chars += len(text)
+            if chars >= SLICE_CHARS:
+                self.add(some)
+                self.chars += chars
+                some, chars = [], 0
+        self.add(some)
+        self.chars += chars
+
     def finish(self) -> tuple[pa.Array, np.ndarray]:
         """The distinct words, and the place of every word of the block's documents."""
         if not self.parts:
@@ -54,17 +67,14 @@ def blocks_of(
         others = batch.select([name for name in batch.schema.names if name != "text"])
         start = 0
         while start < len(texts):
-            split_texts, chars, end = [], 0, start
-            while end < len(texts) and chars < SLICE_CHARS:
-                text = texts[end].as_py()
-                chars += len(text)
-                split_texts.append(split(text))
+            end, chars = start, words.chars
+            while end < len(texts) and chars < BLOCK_CHARS:
+                chars += len(texts[end].as_buffer())
                 end += 1
-            words.add(split_texts)
-            words.chars += chars
+            words.add_texts((text.as_py() for text in texts[start:end]), split)
             rows.append(others.slice(start, end - start))
             start = end
-            if words.chars >= BLOCK_CHARS:
+            if chars >= BLOCK_CHARS:
                 yield pa.Table.from_batches(rows), words
                 rows, words = [], Vocabulary()
     if rows:
