@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from optmargin.llm import bpe, exact_dedup, line_dedup, mixing, simhash, toxicity
-from optmargin.llm.tables import read_table
+from optmargin.llm import bpe, exact_dedup, language_model, line_dedup, mixing, simhash, toxicity
+from optmargin.llm.tables import held_out, read_table
 
 
 def tokenizer_file() -> str:
@@ -66,10 +66,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each document is toxic; one in five is kept from learning."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels").where(~toxicity.held_out(F.col("doc_id"), 5))
+    labels = read_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id"), 5))
     return toxicity.score(documents, toxicity.learn(documents, labels)).select(
         "doc_id",
-        toxicity.held_out(F.col("doc_id"), 5).alias("held_out"),
+        held_out(F.col("doc_id"), 5).alias("held_out"),
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
@@ -78,3 +78,8 @@ def toxic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier document has."""
     return line_dedup.without_repeats(read_table(spark, data_dir, "documents"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model of the corpus; one in ten is kept from training."""
+    return language_model.score(read_table(spark, data_dir, "documents"))
