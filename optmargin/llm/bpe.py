@@ -72,7 +72,7 @@ def plain_pattern() -> re.Pattern:
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(vocabulary: str):
+def tokenizer_of(vocabulary: str):
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
@@ -128,7 +128,7 @@ def encode(documents: DataFrame, vocabulary: str) -> DataFrame:
     )
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = _tokenizer(vocabulary), {}
+        tokenizer, known = tokenizer_of(vocabulary), {}
         for batch in batches:
             column = batch.column(batch.schema.get_field_index("words"))
             here = column.flatten().to_pylist()

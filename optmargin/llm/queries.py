@@ -11,7 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from optmargin.llm import bpe, exact_dedup, language_model, line_dedup, mixing, simhash, toxicity
+from optmargin.llm import (
+    bpe,
+    chat,
+    exact_dedup,
+    html_text,
+    language_model,
+    line_dedup,
+    mixing,
+    simhash,
+    toxicity,
+    vector_search,
+)
 from optmargin.llm.tables import held_out, read_table
 
 
@@ -83,3 +94,21 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document under a model of the corpus; one in ten is kept from training."""
     return language_model.score(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return vector_search.search(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every web page."""
+    pages = html_text.extract(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations for training and report what is read back from the result."""
+    vocabulary = bpe.read_vocabulary(tokenizer_file())
+    return chat.read_back(chat.format_conversations(turns, vocabulary), vocabulary)
