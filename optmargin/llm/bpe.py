@@ -21,20 +21,21 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from optmargin.llm.tables import stored, texts
-from optmargin.llm.word_blocks import blocks_of, pack, unpack
+from optmargin.llm.tables import texts
+from optmargin.llm.word_blocks import blocks_of, pack, pack_words, unpack, unpack_words
 
-BUCKETS = 4096  # groups that the distinct words of each block are dealt into
+BUCKETS = 1024  # groups that the distinct words of each block are dealt into
 KNOWN_WORDS = 1_000_000  # encoded words that a task remembers at a time
-OUTPUT_IDS = 2_000_000  # ids in one batch of results
+OUTPUT_WORDS = 500_000  # words of the documents that are put together at a time
 # The characters with the Unicode property White_Space, by which the tokenizer splits.
 WHITE = "\t-\r \x85\xa0  -     　"
 
@@ -90,78 +91,91 @@ def encode(documents: DataFrame, vocabulary: str) -> DataFrame:
     def split(text: str) -> list[str]:
         return (pattern if any(token in text for token in special) else plain).findall(text)
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def number(batches: Iterator[pa.RecordBatch], of_words: bool) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        task = TaskContext.get().partitionId()
         for count, (rows, vocab) in enumerate(blocks_of(batches, split)):
             words, places = vocab.finish()
-            buckets = np.fromiter((zlib.crc32(w.encode()) % BUCKETS for w in words.to_pylist()), np.int64, len(words))
-            order = np.argsort(buckets, kind="stable")
-            rank = np.empty(len(order), np.int32)
-            rank[order] = np.arange(len(order), dtype=np.int32)
-            ends = np.searchsorted(buckets[order], np.arange(BUCKETS + 1))
-            dealt = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words.cast(pa.string()).take(pa.array(order)))
+            words = words.to_pylist()
+            doc_ids = pa.array([rows.column("doc_id").to_pylist()], pa.list_(pa.int64()))
+            # Both readings of a block give it the same name, or the join would find nothing.
+            content = repr((TaskContext.get().partitionId(), count, doc_ids.to_pylist(), words[:100])).encode()
+            name = xxhash.xxh64_intdigest(content + places.tobytes())
+            block = pa.array(np.array([name], np.uint64).view(np.int64))
+            buckets = np.fromiter((zlib.crc32(w.encode()) % BUCKETS for w in words), np.uint16, len(words))
+            if not of_words:
+                packed = [pa.array([pack(x)]) for x in (np.array(vocab.sizes, np.int64), places, buckets)]
+                yield pa.RecordBatch.from_arrays(
+                    [block, doc_ids, *packed], ["block", "doc_ids", "sizes", "places", "buckets"]
+                )
+                continue
+            order = np.argsort(buckets, kind="stable").tolist()
+            used, starts = np.unique(buckets[order], return_index=True)
+            ends = [*starts[1:].tolist(), len(order)]
+            dealt = [pack_words([words[k] for k in order[i:j]]) for i, j in zip(starts.tolist(), ends, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([(task << 32) + count], pa.int64()),
-                    pa.array([rows.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                    pa.array([pack(np.array(vocab.sizes, np.int64))]),
-                    pa.array([pack(rank[places])]),
-                    pa.ListArray.from_arrays(pa.array([0, BUCKETS], pa.int32()), dealt),
+                    pa.array(np.repeat(block.to_numpy(), len(used))),
+                    pa.array(used.astype(np.int32)),
+                    pa.array(dealt, pa.binary()),
                 ],
-                ["block", "doc_ids", "sizes", "places", "words"],
+                ["block", "bucket", "words"],
             )
 
-    blocks = stored(
-        texts(documents).mapInArrow(
-            number,
-            "block long, doc_ids array<long>, sizes binary, places binary, words array<array<string>>",
-        ),
-        "bpe_blocks",
+    rows = texts(documents)
+    blocks = rows.mapInArrow(
+        partial(number, of_words=False),
+        "block long, doc_ids array<long>, sizes binary, places binary, buckets binary",
     )
     words = (
-        blocks.select("block", F.posexplode("words").alias("bucket", "words"))
-        .where(F.size("words") > 0)
+        rows.mapInArrow(partial(number, of_words=True), "block long, bucket int, words binary")
         .repartition("bucket")
-        .sortWithinPartitions("bucket", "block")
+        .sortWithinPartitions("bucket")
     )
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, known = tokenizer_of(vocabulary), {}
         for batch in batches:
-            column = batch.column(batch.schema.get_field_index("words"))
-            here = column.flatten().to_pylist()
-            if len(known) > KNOWN_WORDS:
-                known = {}
-            new = [word for word in dict.fromkeys(here) if word not in known]
-            for word, coded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                known[word] = np.array(coded.ids, np.uint32)
-            ids, sizes, start = [], [], 0
-            for count in pc.list_value_length(column).to_pylist():
-                found = [known[word] for word in here[start : start + count]]
-                ids.append(np.concatenate(found).tobytes())
-                sizes.append(np.fromiter(map(len, found), np.uint32, count).tobytes())
-                start += count
+            ids, counts = [], []
+            for data in batch.column(2).to_pylist():
+                here = unpack_words(data)
+                if len(known) > KNOWN_WORDS:
+                    known = {}
+                new = [word for word in here if word not in known]
+                for word, coded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+                    known[word] = np.array(coded.ids, np.uint32)
+                found = [known[word] for word in here]
+                ids.append(pack(np.concatenate(found)))
+                counts.append(pack(np.fromiter(map(len, found), np.uint32, len(found))))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(ids, pa.binary()), pa.array(sizes, pa.binary())],
+                [batch.column(0), batch.column(1), pa.array(ids, pa.binary()), pa.array(counts, pa.binary())],
                 ["block", "bucket", "ids", "counts"],
             )
 
     coded = words.mapInArrow(encode_words, "block long, bucket int, ids binary, counts binary")
 
     def place(block: pa.Table, coded: pa.Table) -> pa.Table:
-        coded = coded.sort_by("bucket")
-        ids = np.frombuffer(b"".join(coded.column("ids").to_pylist()), np.uint32).astype(np.int32)
-        counts = np.frombuffer(b"".join(coded.column("counts").to_pylist()), np.uint32).astype(np.int64)
-        starts = np.cumsum(counts) - counts
         (row,) = block.to_pylist()
         places, sizes = unpack(row["places"], np.int32), unpack(row["sizes"], np.int64)
+        order = np.argsort(unpack(row["buckets"], np.uint16), kind="stable")
+        coded = coded.sort_by("bucket")
+        empty = np.zeros(0, np.uint32)
+        ids, counted = (
+            np.concatenate([empty, *(unpack(data, np.uint32) for data in coded.column(name).to_pylist())])
+            for name in ("ids", "counts")
+        )
+        if len(counted) != len(order):
+            raise RuntimeError("the documents changed while they were read; store them before encoding")
+        counts, starts = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
+        counts[order] = counted
+        starts[order] = np.cumsum(counted, dtype=np.int64) - counted
+        ids = ids.astype(np.int32)
         word_ends = np.concatenate([[0], np.cumsum(sizes)])
         out, first = [], 0
         while first < len(sizes):  # some documents at a time
-            last = max(first + 1, int(np.searchsorted(word_ends, word_ends[first] + OUTPUT_IDS // 4)))
-            here = places[word_ends[first] : word_ends[last := min(last, len(sizes))]]
+            last = max(first + 1, int(np.searchsorted(word_ends, word_ends[first] + OUTPUT_WORDS)) - 1)
+            last = min(last, len(sizes))
+            here = places[word_ends[first] : word_ends[last]]
             length = counts[here]
             ends = np.concatenate([[0], np.cumsum(length)])
             at = np.arange(ends[-1]) + np.repeat(starts[here] - ends[:-1], length)
@@ -173,12 +187,7 @@ def encode(documents: DataFrame, vocabulary: str) -> DataFrame:
             first = last
         return pa.concat_tables(out)
 
-    return (
-        blocks.select("block", "doc_ids", "sizes", "places")
-        .groupBy("block")
-        .cogroup(coded.groupBy("block"))
-        .applyInArrow(place, TOKENS)
-    )
+    return blocks.groupBy("block").cogroup(coded.groupBy("block")).applyInArrow(place, TOKENS)
 
 
 def pieces_of(vocabulary: str) -> pa.Array:

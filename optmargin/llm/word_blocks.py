@@ -9,6 +9,7 @@ key grows with the number of its occurrences.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -97,3 +98,14 @@ def unpack(data: bytes, kind: type) -> np.ndarray:
         return np.zeros(0, kind)
     planes = np.frombuffer(INDEX.decompress(data[8:], size), np.uint8).reshape(width, -1)
     return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
+
+
+def pack_words(words: list[str]) -> bytes:
+    """Words as compressed bytes."""
+    raw = json.dumps(words, ensure_ascii=False, separators=(",", ":")).encode()
+    return len(raw).to_bytes(8, "little") + INDEX.compress(raw, asbytes=True)
+
+
+def unpack_words(data: bytes) -> list[str]:
+    """The words that :func:`pack_words` made into ``data``."""
+    return json.loads(INDEX.decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True))
