@@ -20,7 +20,7 @@ import json
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 
 import numpy as np
@@ -33,8 +33,9 @@ from pyspark.sql import functions as F
 from optmargin.llm.tables import texts
 from optmargin.llm.word_blocks import blocks_of, pack, pack_words, unpack, unpack_words
 
+OUTPUT_ROWS = 500  # documents that are decoded at a time
 BUCKETS = 1024  # groups that the distinct words of each block are dealt into
-KNOWN_WORDS = 1_000_000  # encoded words that a task remembers at a time
+KNOWN_WORDS = 100_000  # encoded words that a task remembers at a time
 OUTPUT_WORDS = 500_000  # words of the documents that are put together at a time
 # The characters with the Unicode property White_Space, by which the tokenizer splits.
 WHITE = "\t-\r \x85\xa0  -     　"
@@ -206,17 +207,16 @@ def pieces_of(vocabulary: str) -> pa.Array:
     return pa.array([pieces.get(number, b"") for number in range(max(pieces) + 1)], pa.binary())
 
 
-def decode(tokens: DataFrame, vocabulary: str) -> DataFrame:
-    """Texts of documents given as ``doc_id, ids``: adds the column ``text``.
+def decoder(vocabulary: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that adds ``text`` to batches of ``doc_id, ids``.
 
     The table of pieces has one row per id of the vocabulary, a fixed size, so
-    every task holds it and joins by position. Bytes that are no UTF-8 become
-    U+FFFD, and ids outside the vocabulary are passed over.
+    every task holds it and joins by position.
     """
     pieces = pieces_of(vocabulary)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             lists = batch.column(1)
             ids = lists.flatten()
             known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(pieces)))
@@ -229,4 +229,17 @@ def decode(tokens: DataFrame, vocabulary: str) -> DataFrame:
                 decoded = pa.array([x.decode("utf-8", "replace") for x in whole.to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column(0), lists, decoded], ["doc_id", "ids", "text"])
 
-    return tokens.select("doc_id", "ids").mapInArrow(join, f"{TOKENS}, text string")
+    def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for start in range(0, batch.num_rows, OUTPUT_ROWS):
+            yield batch.slice(start, OUTPUT_ROWS)
+
+    return join
+
+
+def decode(tokens: DataFrame, vocabulary: str) -> DataFrame:
+    """Texts of documents given as ``doc_id, ids``: adds the column ``text``.
+
+    Bytes that are no UTF-8 become U+FFFD, and ids outside the vocabulary are
+    passed over.
+    """
+    return tokens.select("doc_id", "ids").mapInArrow(decoder(vocabulary), f"{TOKENS}, text string")

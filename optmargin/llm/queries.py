@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from optmargin.llm import (
     bpe,
@@ -31,27 +30,35 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-@F.pandas_udf(StringType())
-def ids_digest(ids: pd.Series) -> pd.Series:
-    """SHA-256 of ids written as little-endian unsigned 32-bit integers."""
-    return ids.map(lambda x: hashlib.sha256(np.asarray(x).astype("<u4").tobytes()).hexdigest())
+def token_digests(documents: DataFrame) -> DataFrame:
+    """Encode and decode every text, and report the length and digests of both results.
 
-
-def token_digests(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """Encode and decode every text, and report the length and digests of both results."""
+    Ids are digested as little-endian unsigned 32-bit integers.
+    """
     vocabulary = bpe.read_vocabulary(tokenizer_file())
-    decoded = bpe.decode(bpe.encode(documents, vocabulary), vocabulary)
-    return decoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_digest("ids").alias("ids_sha256"),
-        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    decode = bpe.decoder(vocabulary)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in decode(batches):
+            ids = [x.values.to_numpy().astype("<u4") for x in batch.column(1)]
+            texts = (x.as_buffer() for x in batch.column(2))
+            columns = [
+                pa.array([len(x) for x in ids], pa.int64()),
+                pa.array([hashlib.sha256(x.tobytes()).hexdigest() for x in ids], pa.string()),
+                pa.array([hashlib.sha256(x).hexdigest() for x in texts], pa.string()),
+            ]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *columns], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+            )
+
+    return bpe.encode(documents, vocabulary).mapInArrow(
+        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     )
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`token_digests` of all documents."""
-    return token_digests(spark, read_table(spark, data_dir, "documents"))
+    return token_digests(read_table(spark, data_dir, "documents"))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
