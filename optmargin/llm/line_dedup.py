@@ -105,8 +105,9 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     runs = repeated_passages(documents).select(
         F.col("doc_id").alias("run_doc"), F.col("text_hash").alias("run_hash"), "runs"
     )
-    rows = documents.select(F.struct(*documents.columns).alias("document"), "doc_id", "text")
-    same = (F.col("doc_id") == F.col("run_doc")) & (F.xxhash64("text") == F.col("run_hash"))
+    # The text moves once, within its row.
+    rows = documents.select(F.struct(*documents.columns).alias("document"), "doc_id", F.xxhash64("text").alias("hash"))
+    same = (F.col("doc_id") == F.col("run_doc")) & (F.col("hash") == F.col("run_hash"))
 
     def lines_of(first: Column, after: Column) -> Column:
         return F.slice(F.col("lines"), first + 1, after - first)
@@ -128,7 +129,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     empty = F.array().cast("array<struct<first:int,last:int>>")
     found = (
         rows.join(runs, same, "left")
-        .withColumn("lines", F.split("text", "\n", -1))
+        .withColumn("lines", F.split("document.text", "\n", -1))
         .withColumn(
             "runs",
             F.filter(F.coalesce("runs", empty), lambda run: word_count(removed(run)) >= RUN_WORDS),
@@ -138,7 +139,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     columns = [F.col("document")[name].alias(name) for name in documents.columns if name != "text"]
     return found.select(
         *columns,
-        F.when(F.size("runs") > 0, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text"),
+        F.when(F.size("runs") > 0, F.array_join(kept, "\n")).otherwise(F.col("document.text")).alias("text"),
         F.aggregate("runs", F.lit(0), lambda n, run: n + run["last"] - run["first"] + 1).alias("removed_lines"),
         F.aggregate("runs", F.lit(0).cast("long"), lambda n, run: n + word_count(removed(run))).alias("removed_words"),
     )
