@@ -36,11 +36,9 @@ HART_DENOMINATOR = (
     440.413735824752,
 )
 # Where the rational form hands over to the continued fraction, the depth of
-# the continued fraction, the cut-off beyond which the tail is taken as zero,
-# and sqrt(2 * pi).
+# the continued fraction, and sqrt(2 * pi).
 HART_SWITCH = 4.0
 FRACTION_DEPTH = 24
-TAIL_CUTOFF = 37.0
 SQRT_2PI = 2.5066282746310002
 
 
@@ -71,8 +69,7 @@ def normal_tail_sql(a: str) -> str:
     """
     gauss = f"exp(-({a}) * ({a}) / 2.0D)"
     return (
-        f"CASE WHEN {a} >= {_double(TAIL_CUTOFF)} THEN 0.0D "
-        f"WHEN {a} < {_double(HART_SWITCH)} THEN {gauss} * {_horner_sql(HART_NUMERATOR, a)} "
+        f"CASE WHEN {a} < {_double(HART_SWITCH)} THEN {gauss} * {_horner_sql(HART_NUMERATOR, a)} "
         f"/ {_horner_sql(HART_DENOMINATOR, a)} "
         f"ELSE {gauss} / {mills_denominator_sql(a)} / {_double(SQRT_2PI)} END"
     )
@@ -93,8 +90,7 @@ def normal_tail(a) -> Column:
         acc = a + F.lit(float(k)) / acc
     continued = gauss / acc / F.lit(SQRT_2PI)
     return (
-        F.when(a >= F.lit(TAIL_CUTOFF), F.lit(0.0))
-        .when(a < F.lit(HART_SWITCH), rational)
+        F.when(a < F.lit(HART_SWITCH), rational)
         .otherwise(continued)
     )
 

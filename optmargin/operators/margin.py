@@ -152,3 +152,20 @@ def counterparty_product_split(legs: DataFrame, cpty_id: str) -> DataFrame:
         null_if_any_null("amount").alias("margin_call"),
         F.count(F.lit(1)).alias("legs"),
     )
+
+
+def bilateral_margins(valued: DataFrame) -> DataFrame:
+    """Net position changes between each pair of different counterparties.
+
+    A positive ``amount`` means that ``cpty_id`` gained and ``other_id`` pays.
+    It is null if any deal between the two has no value.
+    """
+    first = F.least("buyer_id", "seller_id")
+    change = F.when(F.col("buyer_id") == first, F.col("position_change")).otherwise(-F.col("position_change"))
+    total = F.when(F.count("change") == F.count("*"), F.sum("change"))
+    return (
+        valued.where("buyer_id <> seller_id")
+        .select(first.alias("cpty_id"), F.greatest("buyer_id", "seller_id").alias("other_id"), change.alias("change"))
+        .groupBy("cpty_id", "other_id")
+        .agg(F.count("*").alias("deals"), round_cents(total).alias("amount"))
+    )

@@ -132,14 +132,6 @@ def market_snapshot(prices: DataFrame, cfg: MarginConfig = DEFAULT_CONFIG) -> Da
     ).select("equity", "volatility", "price_today", "price_yesterday")
 
 
-def combine_market_data(*snapshots: DataFrame) -> DataFrame:
-    """Union separately built market snapshots (``market_snapshot`` covers all equities at once)."""
-    combined = snapshots[0]
-    for other in snapshots[1:]:
-        combined = combined.unionByName(other)
-    return combined
-
-
 def business_days(prices: DataFrame) -> DataFrame:
     """Distinct dates with a price for any equity."""
     return prices.select("date").distinct()

@@ -159,6 +159,14 @@ def unpriced_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("deal_id", "isin", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+DAY_FILES = 8
+
+
+def bilateral_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day's margin between each two counterparties that traded, seen from the first by name."""
+    return margin.bilateral_margins(_valued_deals(RawInputs.load(spark, data_dir), DEFAULT_CONFIG))
+
+
 def margin_history(
     spark: SparkSession,
     data_dir: str,
@@ -172,14 +180,15 @@ def margin_history(
     D, today's instruments and the current deals traded on or before D. The
     result is appended partitioned by ``as_of`` and run; readers see each
     day's latest run, so rerunning one day (``only_day``) replaces only that
-    day and nothing stored is deleted.
+    day and nothing stored is deleted. The days of each run are stored too: a
+    day that no longer has any leg loses its earlier rows.
     """
     from optmargin.config import as_date
     from optmargin.operators.backfill import (
         margin_history as backfill, market_history, run_days, valuation_history,
     )
     from optmargin.plans.inputs import prices_of
-    from optmargin.session import job_base, new_run_id
+    from optmargin.session import job_base, new_run_id, source_key
     from optmargin.sources import files
 
     cfg = DEFAULT_CONFIG
@@ -195,19 +204,23 @@ def margin_history(
         valuation_history(instruments_of(raw, cfg), market_history(prices, pairs, cfg.vol_obs), pairs, cfg), cfg
     )
     result = backfill(book, values.df, pairs, values.small)
-    path = job_base(spark, "margin_history", out)
-    # The result has one row per counterparty and day; clustering it by day
-    # writes one file per day folder instead of one per task and day.
-    stamped = result.withColumn("run", F.lit(new_run_id())).repartition("as_of")
-    files.write_parquet(stamped, path, partition_by=["as_of", "run"], mode="append")
-    days = [d for d, _ in pairs]
+    path = out or f"{job_base(spark, 'margin_history')}/{source_key(data_dir)}"
+    run, days = new_run_id(), [d for d, _ in pairs]
+    # A few files for each day's folder, so that no day has to pass through one task.
+    part = F.pmod(F.xxhash64("cpty_id"), F.lit(DAY_FILES))
+    stamped = result.withColumn("run", F.lit(run)).repartition("as_of", part)
+    files.write_parquet(stamped, f"{path}/margins", partition_by=["as_of", "run"], mode="append")
+    # Written last: a run that was stopped before has no days and is never read.
+    covered = spark.createDataFrame([(day, run) for day in days], "as_of date, run string")
+    files.write_parquet(covered, f"{path}/runs", mode="append")
     return latest_history(spark, path).where(F.col("as_of").isin(days))
 
 
 def latest_history(spark: SparkSession, path: str) -> DataFrame:
     """The stored backfill as readers see it: for each day, the rows of its latest run."""
-    stored = spark.read.parquet(path)
-    latest = stored.groupBy("as_of").agg(F.max("run").alias("run"))
+    schema = "cpty_id string, counterpart string, margin_call double, as_of date, run string"
+    stored = spark.read.schema(schema).parquet(f"{path}/margins")
+    latest = spark.read.parquet(f"{path}/runs").groupBy("as_of").agg(F.max("run").alias("run"))
     return stored.join(latest, ["as_of", "run"], "left_semi").select(
         "as_of", "cpty_id", "counterpart", "margin_call"
     )

@@ -105,9 +105,16 @@ def price_on(spark: SparkSession, data_dir: str, day=DEFAULT_CONFIG.today) -> Da
     return market.price_on(prices_of(RawInputs.load(spark, data_dir)), day)
 
 
-def market_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per equity: volatility and today's and yesterday's closing prices."""
-    return market_of(RawInputs.load(spark, data_dir))
+def market_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    today=DEFAULT_CONFIG.today,
+    yesterday=DEFAULT_CONFIG.yesterday,
+    n: int = DEFAULT_CONFIG.vol_obs,
+) -> DataFrame:
+    """Per equity: volatility over the latest ``n`` prices, and the closing prices of both days."""
+    cfg = DEFAULT_CONFIG.with_(today=today, yesterday=yesterday, vol_obs=n)
+    return market_of(RawInputs.load(spark, data_dir), cfg)
 
 
 def price_returns(spark: SparkSession, data_dir: str) -> DataFrame:

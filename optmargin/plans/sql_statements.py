@@ -13,7 +13,7 @@ since DuckDB has no ``erf``; pricing is checked separately against Python's
 from __future__ import annotations
 
 from optmargin.functions.pricing import (
-    FRACTION_DEPTH, HART_DENOMINATOR, HART_NUMERATOR, HART_SWITCH, SQRT_2PI, TAIL_CUTOFF,
+    FRACTION_DEPTH, HART_DENOMINATOR, HART_NUMERATOR, HART_SWITCH, SQRT_2PI,
 )
 
 TODAY = "DATE '2025-12-30'"
@@ -186,7 +186,7 @@ def _mills(a: str) -> str:
 
 def _tail(a: str) -> str:
     return (
-        f"(CASE WHEN {a} >= {TAIL_CUTOFF!r} THEN 0.0 WHEN {a} < {HART_SWITCH!r} "
+        f"(CASE WHEN {a} < {HART_SWITCH!r} "
         f"THEN exp(-{a} * {a} / 2.0) * {_horner(HART_NUMERATOR, a)} / {_horner(HART_DENOMINATOR, a)} "
         f"ELSE exp(-{a} * {a} / 2.0) / {_mills(a)} / {SQRT_2PI!r} END)"
     )

@@ -8,6 +8,8 @@ read back as their latest version.
 
 from __future__ import annotations
 
+import hashlib
+import os
 import tempfile
 import time
 import uuid
@@ -42,7 +44,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 # Version of the folder layout below the shared folder; a new layout gets a
 # new name, so tables written by an older layout are never mixed into reads.
-LAYOUT = "v2"
+LAYOUT = "v3"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -70,6 +72,12 @@ def job_base(spark: SparkSession, name: str, out: str | None = None) -> str:
     return f"{shared_dir(spark)}/optmargin/{LAYOUT}/{name}"
 
 
+def source_key(source: str) -> str:
+    """A short name for where data comes from, the same from whatever folder a job is started."""
+    whole = source if "://" in source else os.path.abspath(source)
+    return hashlib.sha1(whole.rstrip("/").encode()).hexdigest()[:12]
+
+
 def job_dir(spark: SparkSession, name: str, out: str | None = None) -> str:
     """A new folder for one run of a job, inside the folder the job owns."""
     return f"{job_base(spark, name, out)}/run={new_run_id()}"

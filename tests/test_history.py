@@ -81,3 +81,16 @@ def test_margin_call_changes_follow_history(spark, sf001, scratch):
                 assert row.change is None
             else:
                 assert abs(row.change - (row.margin_call - before.margin_call)) < 1e-9
+
+
+def test_backfill_without_deals_replaces_earlier_rows(spark, sf0001, scratch, monkeypatch):
+    assert margining.margin_history(spark, sf0001, n=2, out=scratch).count() > 0
+    monkeypatch.setattr(margining, "book_of", lambda *args, **kwargs: book_of(*args, **kwargs).limit(0))
+    assert margining.margin_history(spark, sf0001, n=2, out=scratch).count() == 0
+
+
+def test_bilateral_margins_net_both_directions(spark):
+    # Invented deals: both directions, a null, a deal of a counterparty with itself.
+    rows = [("10", "9", 5.0), ("9", "10", 2.0), ("9", "10", 0.005), ("1", "2", None), ("1", "2", 1.0), ("3", "3", 7.0)]
+    valued = spark.createDataFrame(rows, "buyer_id string, seller_id string, position_change double")
+    assert {tuple(r) for r in margin.bilateral_margins(valued).collect()} == {("10", "9", 3, 3.0), ("1", "2", 2, None)}
