@@ -4,14 +4,11 @@ For every day D of the run, instruments are valued against D and its previous
 business day P, with volatility from the latest prices up to D, and every
 current deal traded on or before D contributes its position change.
 
-Per-deal work does not repeat per day: deal legs are first summed into a
-signed quantity per (counterparty, isin, first run day on which they count);
-only those sums are spread over the later days of the run, valued against a
-broadcast lookup and summed per (day, counterparty) in the same stage. Value changes are
-linear in quantity, so a day's margin is the sum over positions of
-quantity x value change. Price rows and instrument rows are spread over the
-run's days the same way, which bounds every intermediate table by the run
-length times a lookup-sized or aggregated table.
+Deals are never copied per day. The value changes of an instrument form one
+lookup row with an array over the run's days. Each deal joins that row once,
+and one aggregate per counterparty sums every day side by side, so the only
+shuffle after the deal book carries a partial row per counterparty and task.
+Days become rows last, when nothing but counterparties is left.
 """
 
 from __future__ import annotations
@@ -69,11 +66,15 @@ def market_history(prices: DataFrame, pairs, n_obs: int) -> DataFrame:
 
 
 def valuation_history(instruments: DataFrame, market: DataFrame, pairs, cfg: MarginConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per (isin, as_of): the instrument's value change between P and D."""
+    """Per instrument: its value change between P and D for each day of the run, as an array.
+
+    ``valued`` says for which days the instrument has market data; a value
+    change can be null even then, as for an expired option.
+    """
     days = [d for d, _ in pairs]
     prev = _previous_day(pairs)
     spread = instruments.select(
-        "isin", "underlying", "call_put", "expiry", "strike",
+        "instrument_id", "isin", "underlying", "call_put", "expiry", "strike",
         F.explode(F.array(*[F.lit(d) for d in days])).alias("as_of"),
     )
     staged = spread.join(market.withColumnRenamed("equity", "underlying"), ["underlying", "as_of"])
@@ -89,54 +90,48 @@ def valuation_history(instruments: DataFrame, market: DataFrame, pairs, cfg: Mar
         staged, "strike", rate, "volatility", "call_put",
         [("price_today", "_t_today", "_v_today"), (prior_spot, "_t_prev", "_v_prev")],
     )
-    return staged.select("isin", "as_of", (F.col("_v_today") - F.col("_v_prev")).alias("value_change"))
+    change = F.col("_v_today") - F.col("_v_prev")
+    on_day = [F.col("as_of") == F.lit(d) for d in days]
+    # An isin that is listed twice keeps a row for each instrument.
+    return staged.groupBy("instrument_id", "isin").agg(
+        F.array(*[F.max(F.when(that_day, change)) for that_day in on_day]).alias("changes"),
+        F.array(*[F.max(that_day) for that_day in on_day]).alias("valued"),
+    )
 
 
-def position_history(book: DataFrame, pairs) -> DataFrame:
-    """Signed shares (volume x lot size) per (cpty_id, isin, first run day counted),
-    with the number of legs and of null legs, plus the array of run days on
-    which they count (every run day on or after the first)."""
+def margin_history(book: DataFrame, values: DataFrame, pairs, small_lookup: bool = False) -> DataFrame:
+    """Rounded margin call per (as_of, counterparty) for every run day.
+
+    ``values`` is :func:`valuation_history` (one row per instrument). A
+    counterparty has a row on each day on which one of its deals counts, with
+    a null margin call if any of them has no value.
+    """
     days = [d for d, _ in pairs]
+    lookup = broadcast_if(values.select("isin", "changes", "valued"), small_lookup)
     shares = F.col("volume").cast("double") * F.col("lot_size")
-    legs = book.select(
-        "isin",
-        F.to_date("trade_time").alias("_trade_date"),
+    legs = book.join(lookup, "isin").select(
+        F.to_date("trade_time").alias("trade_date"), "changes", "valued",
         F.inline(F.array(
             F.struct(F.col("buyer_id").alias("cpty_id"), shares.alias("qty")),
             F.struct(F.col("seller_id").alias("cpty_id"), (-shares).alias("qty")),
         )),
     )
-    first_day = F.array_min(_days_on_or_after(days, F.col("_trade_date")))
-    bucketed = legs.withColumn("_from", first_day).where(F.col("_from").isNotNull())
-    per_bucket = bucketed.groupBy("cpty_id", "isin", "_from").agg(
-        F.sum("qty").alias("qty"),
-        F.count(F.lit(1)).alias("legs"),
-        (F.count(F.lit(1)) - F.count("qty")).alias("null_legs"),
-    )
-    return per_bucket.withColumn("_days", _days_on_or_after(days, F.col("_from")))
-
-
-def margin_history(book: DataFrame, values: DataFrame, pairs, small_lookup: bool = False) -> DataFrame:
-    """Rounded margin call per (as_of, counterparty) for every run day.
-
-    ``values`` is :func:`valuation_history` (one row per isin and day).
-    """
-    positions = position_history(book, pairs)
-    # Each aggregated position is spread over its run days and valued in the
-    # same stage (the values are a broadcast lookup); the only shuffle after
-    # it carries partial sums per (day, counterparty).
-    spread = positions.select(
-        "cpty_id", "isin", "qty", "null_legs", F.explode("_days").alias("as_of")
-    )
-    valued = spread.join(broadcast_if(values, small_lookup), ["isin", "as_of"])
-    amount = F.when(
-        (F.col("null_legs") == 0) & F.col("value_change").isNotNull(),
-        F.col("qty") * F.col("value_change"),
-    )
-    per_cpty = valued.groupBy("as_of", "cpty_id").agg(
-        F.when(F.count(F.lit(1)) == F.count(amount), F.sum(amount)).alias("margin_call")
-    )
-    return per_cpty.select(
+    sums = []
+    for k, day in enumerate(days):
+        counts = (F.col("trade_date") <= F.lit(day)) & F.col("valued")[k]
+        amount = F.col("qty") * F.col("changes")[k]
+        sums += [
+            F.sum(F.when(counts, amount)).alias(f"amount_{k}"),
+            F.max(F.when(counts, amount.isNull())).alias(f"incomplete_{k}"),  # null: no deal counts
+        ]
+    per_day = F.array(*[
+        F.struct(
+            F.lit(day).alias("as_of"), F.col(f"amount_{k}").alias("amount"), F.col(f"incomplete_{k}").alias("incomplete")
+        )
+        for k, day in enumerate(days)
+    ])
+    margins = legs.groupBy("cpty_id").agg(*sums).select("cpty_id", F.inline(per_day)).where("incomplete is not null")
+    return margins.select(
         "as_of", "cpty_id", counterparty_label("cpty_id").alias("counterpart"),
-        round_cents("margin_call").alias("margin_call"),
+        round_cents(F.when(~F.col("incomplete"), F.col("amount"))).alias("margin_call"),
     )
