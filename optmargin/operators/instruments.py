@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from optmargin.config import DEFAULT_CONFIG, MarginConfig
-from optmargin.operators.joins import broadcast_if, within_bound
 from optmargin.sources.series import read_series
 from optmargin.sources.vendor import filter_product_group, listed_option_products
 
@@ -93,30 +92,34 @@ ID_ORDER = ("product", "call_put", "expiry", "strike", "isin", "underlying",
             "exchange", "currency", "lot_size", "line_no")
 
 
-def assign_instrument_ids(instruments: DataFrame, small_products: bool = False) -> DataFrame:
+def assign_instrument_ids(instruments: DataFrame) -> DataFrame:
     """Number rows 0..n-1, gap-free, by product, type, expiry, strike, isin, then the rest.
 
-    Rows are ranked within their product (a shuffle by product) and shifted by
-    the number of rows in all earlier products. Counts come from the same
-    partitioning as the ranks; only the per-product counts (one row per
-    product, bounded by the product map) meet in one task for the running
-    offset. No step gathers all instruments into one task. With
-    ``small_products`` (the product count is proven small) the offsets are
-    broadcast back to the ranked rows.
+    Rows are ranked within their product, type and expiry, so a product with a
+    large share of all series is sorted by many tasks. Ranks are then shifted by
+    the number of rows in all earlier groups: those of the same product, and
+    those of earlier products. Only the counts per product, at most one for each
+    row of the product map, meet in one task.
     """
     order = [F.col(c).asc_nulls_first() for c in ID_ORDER]
-    within = Window.partitionBy("product").orderBy(*order[1:])
-    ranked = instruments.withColumn("_rank", F.row_number().over(within))
-    counts = ranked.groupBy("product").agg(F.max("_rank").alias("_n"))
-    offsets = counts.select(
-        "product",
-        (F.sum("_n").over(Window.orderBy(F.col("product").asc_nulls_first())) - F.col("_n"))
-        .alias("_offset"),
+    group = ["product", "call_put", "expiry"]
+    ranked = instruments.withColumn("_rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order[3:])))
+    counts = instruments.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    in_product = F.sum("_n").over(Window.partitionBy("product").orderBy(*order[1:3])) - F.col("_n")
+    products = instruments.groupBy("product").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy(order[0])) - F.col("_n")
+    offsets = (
+        counts.select(*group, in_product.alias("_in_product"))
+        .join(products.select("product", before.alias("_before")), "product")
+        .select(*[F.col(c).alias(f"_{c}") for c in group], (F.col("_before") + F.col("_in_product")).alias("_offset"))
     )
+    same_group = F.lit(True)
+    for c in group:
+        same_group = same_group & F.col(c).eqNullSafe(F.col(f"_{c}"))
     return (
-        ranked.join(broadcast_if(offsets, small_products), "product")
+        ranked.join(offsets, same_group)
         .withColumn("instrument_id", (F.col("_offset") + F.col("_rank") - 1).cast("long"))
-        .drop("_rank", "_offset")
+        .drop("_rank", "_offset", *[f"_{c}" for c in group])
     )
 
 
@@ -155,16 +158,9 @@ def build_instruments_from_series(
     product_map: DataFrame,
     cfg: MarginConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Filter, map, gate, number and shape parsed series into instruments.
-
-    Instruments have at most as many products as the product map has rows,
-    which bounds the per-product offsets; the map is counted (a metadata-only
-    scan for a stored table) to decide whether they may be broadcast.
-    """
+    """Filter, map, gate, number and shape parsed series into instruments."""
     shaped = project_instruments(tradable_series(series, codes, product_map, cfg))
-    small = within_bound(product_map.count(), cfg.broadcast_max_rows)
-    numbered = assign_instrument_ids(shaped, small)
-    return numbered.select(*INSTRUMENT_COLUMNS)
+    return assign_instrument_ids(shaped).select(*INSTRUMENT_COLUMNS)
 
 
 def build_instruments(

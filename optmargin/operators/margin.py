@@ -31,15 +31,18 @@ def null_if_any_null(amount: str | Column) -> Column:
 
 
 def deal_valuations(
-    book: DataFrame, valuations: DataFrame, small_lookup: bool = False, terms=()
+    book: DataFrame, valuations: DataFrame, small_lookup: bool = False, terms=(), key: str = "isin"
 ) -> DataFrame:
     """Each deal with a valued instrument and its ``position_change``.
 
     Uses the deal's own lot size, even where it differs from the instrument's.
     ``terms`` are instrument columns of the valuation table carried along.
+    ``key`` names the column that tells a deal's instrument: ``isin`` or
+    ``instrument_id``.
     """
-    lookup = valuations.select("isin", "instrument_id", "value_change", *terms)
-    joined = book.join(broadcast_if(lookup, small_lookup), "isin")
+    others = [c for c in ("isin", "instrument_id") if c not in book.columns or c == key]
+    lookup = valuations.select(*others, "value_change", *terms)
+    joined = book.join(broadcast_if(lookup, small_lookup), key)
     return joined.withColumn(
         "position_change", position_change("volume", "lot_size", "value_change")
     )
@@ -91,9 +94,11 @@ def margin_report(margins: DataFrame) -> DataFrame:
     ).orderBy("counterpart", "cpty_id")
 
 
-def margin_calls_from_book(book: DataFrame, valuations: DataFrame, small_lookup: bool = False) -> DataFrame:
+def margin_calls_from_book(
+    book: DataFrame, valuations: DataFrame, small_lookup: bool = False, key: str = "isin"
+) -> DataFrame:
     """Valued deals -> legs -> net per counterparty -> labelled, rounded report."""
-    legs = margin_legs(deal_valuations(book, valuations, small_lookup))
+    legs = margin_legs(deal_valuations(book, valuations, small_lookup, key=key))
     return margin_report(net_margins(legs))
 
 
@@ -108,19 +113,24 @@ def margin_by_underlying(legs: DataFrame) -> DataFrame:
 def margin_rollup(legs: DataFrame) -> DataFrame:
     """Totals per (counterparty, underlying), counterparty, underlying and overall.
 
-    One ``GROUPING SETS`` aggregate: Spark expands each leg into the four
-    groupings before the partial aggregation, so the shuffle carries partial
-    sums, not legs.
+    Legs are summed per (counterparty, underlying) first. Only those sums are
+    copied into the four groupings, never the legs themselves.
     """
-    amount = F.col("amount")
-    grouped = legs.groupingSets(
+    sums = legs.groupBy("cpty_id", "underlying").agg(
+        F.sum("amount").alias("net"),
+        F.sum(F.abs("amount")).alias("gross"),
+        F.count(F.lit(1)).alias("legs"),
+        F.count("amount").alias("valued"),
+    )
+    complete = F.sum("legs") == F.sum("valued")
+    grouped = sums.groupingSets(
         [["cpty_id", "underlying"], ["cpty_id"], ["underlying"], []],
         "cpty_id",
         "underlying",
     ).agg(
-        null_if_any_null(amount).alias("net"),
-        null_if_any_null(F.abs(amount)).alias("gross"),
-        F.count(F.lit(1)).alias("legs"),
+        F.when(complete, F.sum("net")).alias("net"),
+        F.when(complete, F.sum("gross")).alias("gross"),
+        F.sum("legs").alias("legs"),
         F.grouping_id().alias("_gid"),
     )
     level = (

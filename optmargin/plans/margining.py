@@ -15,8 +15,10 @@ from optmargin.operators import approx, margin
 from optmargin.operators.joins import broadcast_if
 from optmargin.operators.valuation import instrument_valuations as instrument_valuations_table
 from optmargin.plans.inputs import (
-    RawInputs, book_of, instruments_of, market_of, materialized_lookup, valuations_of,
+    RawInputs, book_of, instruments_of, market_of, materialized_lookup, prices_of, valuations_of,
 )
+from optmargin.plans.stages import StageLog
+from optmargin.session import source_key
 
 
 def _valued_deals(raw: RawInputs, cfg: MarginConfig, terms=()) -> DataFrame:
@@ -187,8 +189,7 @@ def margin_history(
     from optmargin.operators.backfill import (
         margin_history as backfill, market_history, run_days, valuation_history,
     )
-    from optmargin.plans.inputs import prices_of
-    from optmargin.session import job_base, new_run_id, source_key
+    from optmargin.session import job_base, new_run_id
     from optmargin.sources import files
 
     cfg = DEFAULT_CONFIG
@@ -247,35 +248,59 @@ def build_deals(
     return spark.read.parquet(f"{base}/deals")
 
 
-def run_end_to_end(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Raw tables -> instruments, prices, deal book -> margin calls -> report file.
+def generated_book_margins(
+    spark: SparkSession, data_dir: str, n_deals: int = 1_000_000, n_cptys: int = 1_000, seed: int = 0,
+    cfg: MarginConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Margin calls over a generated book, whose deals name instruments by ``instrument_id``.
 
-    Each run writes a complete new ``run=<id>`` folder inside ``out`` from
-    deterministic inputs, so a run stopped at any point and started again
-    gives the same files, and partial outputs of the stopped run are never
-    read. Later stages read the stored tables, which cuts lineage between
-    stages.
+    A load test of the margin job, free of real positions: the book is drawn by
+    :func:`build_deals` over today's instruments. Every gain has a loss on the
+    other side, so the margin calls add up to zero but for rounding.
     """
-    from optmargin.plans import deal_book, reference_data
-    from optmargin.session import job_dir
-    from optmargin.sources import files
+    deals = build_deals(spark, data_dir, n_deals, n_cptys, seed).withColumnRenamed("deal_no", "deal_id")
+    values = materialized_lookup(valuations_of(RawInputs.load(spark, data_dir), cfg), cfg)
+    book = deals.select("deal_id", "buyer_id", "seller_id", "volume", "lot_size", "instrument_id")
+    return margin.margin_calls_from_book(book, values.df, values.small, key="instrument_id")
 
-    cfg = DEFAULT_CONFIG
-    base = job_dir(spark, "end_to_end", out)
-    instruments = reference_data.build_instruments(spark, data_dir, out=f"{base}/instruments")
-    prices = reference_data.clean_prices(spark, data_dir, out=f"{base}/prices")
-    book = deal_book.current_deal_book(spark, data_dir, out=f"{base}/deal_book")
+
+def run_end_to_end(
+    spark: SparkSession, data_dir: str, out: str | None = None,
+    cfg: MarginConfig = DEFAULT_CONFIG, run: str | None = None,
+) -> DataFrame:
+    """Raw tables -> instruments, prices, deal book -> margin calls -> report file.
+
+    ``cfg`` sets the days, universe, spot and volatility rules. Each run has a
+    folder ``run=<name>`` inside ``out``. Give a name as ``run`` to be able to
+    continue: called again under that name, the job takes over every stage that
+    was finished with the same configuration and data, and does the others again
+    in new folders, so what a stopped stage left behind is never read.
+    """
     from optmargin.operators.market import market_snapshot
     from optmargin.operators.valuation import instrument_valuations
+    from optmargin.session import job_base, new_run_id
+    from optmargin.sources import files
 
-    valuations = materialized_lookup(instrument_valuations(instruments, market_snapshot(prices, cfg), cfg), cfg)
-    report = margin.margin_calls_from_book(
-        book.select("deal_id", *margin.MARGIN_BOOK_COLUMNS), valuations.df, valuations.small
+    stages = StageLog(
+        spark, f"{job_base(spark, 'end_to_end', out)}/run={run or new_run_id()}", f"{source_key(data_dir)} {cfg!r}"
+    )
+    raw = RawInputs.load(spark, data_dir)
+    instruments = spark.read.schema(files.INSTRUMENTS_SCHEMA).parquet(
+        stages.path("instruments", lambda path: files.write_parquet(instruments_of(raw, cfg), path))
+    )
+    prices = files.read_prices(
+        spark, stages.path("prices", lambda path: files.write_prices(prices_of(raw, cfg), path))
     )
-    files.write_parquet(report, f"{base}/margin_calls")
-    stored = spark.read.parquet(f"{base}/margin_calls")
-    files.write_report(stored, f"{base}/report")
-    return stored.orderBy("counterpart", "cpty_id")
+    book = spark.read.parquet(stages.path("deal_book", lambda path: files.write_parquet(book_of(raw), path)))
+
+    def write_margins(path: str) -> None:
+        values = materialized_lookup(instrument_valuations(instruments, market_snapshot(prices, cfg), cfg), cfg)
+        deals = book.select("deal_id", *margin.MARGIN_BOOK_COLUMNS)
+        files.write_parquet(margin.margin_calls_from_book(deals, values.df, values.small), path)
+
+    margins = spark.read.parquet(stages.path("margin_calls", write_margins))
+    stages.path("report", lambda path: files.write_report(margins, path))
+    return margins.orderBy("counterpart", "cpty_id")
 
 
 def sql_margin_functions(spark: SparkSession, data_dir: str) -> DataFrame:

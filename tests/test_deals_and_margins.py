@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from optmargin.operators import margin
 from optmargin.operators.deals import current_deal_book, sample_deals
+from optmargin.operators.instruments import assign_instrument_ids
 from optmargin.plans import margining
 
 T = dt.datetime(2025, 6, 1, 10, 0)
@@ -90,3 +91,39 @@ def test_shuffle_join_path_gives_same_margins(spark, sf001):
     no_broadcast = DEFAULT_CONFIG.with_(broadcast_max_rows=0)
     shuffled = margining.margin_calls_with(spark, sf001, no_broadcast)
     assert shuffled.collect() == margining.margin_calls(spark, sf001).collect()
+
+
+def test_rollup_sums_each_level(spark):
+    # Made-up legs: a null amount makes every total that holds it null, but not the others.
+    rows = [("a", "X", 5.0), ("a", "X", -2.0), ("a", "Y", 1.0), ("b", "X", -5.0), ("b", "Y", None), (None, "X", 4.0)]
+    legs = spark.createDataFrame(rows, "cpty_id string, underlying string, amount double")
+    assert {tuple(row) for row in margin.margin_rollup(legs).collect()} == {
+        ("cpty_underlying", "a", "X", 3.0, 7.0, 2),
+        ("cpty_underlying", "a", "Y", 1.0, 1.0, 1),
+        ("cpty_underlying", "b", "X", -5.0, 5.0, 1),
+        ("cpty_underlying", "b", "Y", None, None, 1),
+        ("cpty_underlying", None, "X", 4.0, 4.0, 1),
+        ("cpty", "a", None, 4.0, 8.0, 3),
+        ("cpty", "b", None, None, None, 2),
+        ("cpty", None, None, 4.0, 4.0, 1),
+        ("underlying", None, "X", 2.0, 16.0, 4),
+        ("underlying", None, "Y", None, None, 2),
+        ("total", None, None, None, None, 6),
+    }
+
+
+def test_instrument_ids_follow_the_sort_order(spark):
+    # Made-up series: one product with most rows, equal strikes and a missing expiry.
+    day = dt.date(2026, 1, 16)
+    rows = [
+        ("P", side, expiry, float(k % 7), f"I{k}{side}", "U", "XHEX", "EUR", 100.0, k)
+        for k in range(40) for side in "CP" for expiry in [None if k % 5 == 0 else day + dt.timedelta(k % 3)]
+    ] + [("A", "P", day, 1.0, "I1", "U", "XHEX", "EUR", 100.0, 1), ("Z", "C", day, 1.0, "I2", "U", "XHEX", "EUR", 100.0, 2)]
+    series = spark.createDataFrame(
+        rows, "product string, call_put string, expiry date, strike double, isin string, underlying string, "
+        "exchange string, currency string, lot_size double, line_no long"
+    )
+    found = assign_instrument_ids(series).orderBy("instrument_id").collect()
+    assert [row.instrument_id for row in found] == list(range(len(rows)))
+    expected = sorted(rows, key=lambda r: (r[0], r[1], r[2] or dt.date.min, *r[3:]))
+    assert [row.isin for row in found] == [row[4] for row in expected]
