@@ -161,9 +161,6 @@ def unpriced_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("deal_id", "isin", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-DAY_FILES = 8
-
-
 def bilateral_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day's margin between each two counterparties that traded, seen from the first by name."""
     return margin.bilateral_margins(_valued_deals(RawInputs.load(spark, data_dir), DEFAULT_CONFIG))
@@ -207,12 +204,10 @@ def margin_history(
     result = backfill(book, values.df, pairs, values.small)
     path = out or f"{job_base(spark, 'margin_history')}/{source_key(data_dir)}"
     run, days = new_run_id(), [d for d, _ in pairs]
-    # A few files for each day's folder, so that no day has to pass through one task.
-    part = F.pmod(F.xxhash64("cpty_id"), F.lit(DAY_FILES))
-    stamped = result.withColumn("run", F.lit(run)).repartition("as_of", part)
-    files.write_parquet(stamped, f"{path}/margins", partition_by=["as_of", "run"], mode="append")
+    # Each task holds all days of its counterparties and adds one file to each day's folder.
+    files.write_parquet(result.withColumn("run", F.lit(run)), f"{path}/margins", partition_by=["as_of", "run"], mode="append")
     # Written last: a run that was stopped before has no days and is never read.
-    covered = spark.createDataFrame([(day, run) for day in days], "as_of date, run string")
+    covered = spark.createDataFrame([(day, run) for day in days], "as_of date, run string").coalesce(1)
     files.write_parquet(covered, f"{path}/runs", mode="append")
     return latest_history(spark, path).where(F.col("as_of").isin(days))
 
