@@ -29,7 +29,7 @@ class MarginConfig:
     record_marker: str = "|"
     status: str = "A"
     exchange: str = "XHEX"
-    currency: str = "EUR"
+    currency: Optional[str] = "EUR"  # None: instruments of every currency
     future_flag: str = "F"
     min_raw_strike: float = 1.0
     prior_spot: str = "today"

@@ -142,6 +142,7 @@ def sample_deals(
     seed: int = 0,
     num_partitions: Optional[int] = None,
     cfg: MarginConfig = DEFAULT_CONFIG,
+    number: str = "instrument_id",
 ) -> DataFrame:
     """Draw a book of ``n_deals`` deals uniformly, with replacement.
 
@@ -149,6 +150,8 @@ def sample_deals(
     seller uniform among the other ``n_cptys - 1`` ids; volume in 1..99. Deals
     are generated by ``spark.range`` across the cluster, never in the driver.
     The instrument's columns are copied onto each deal with a join on the id.
+    ``number`` names the column that numbers the instruments 0..n-1 without
+    gaps; give another one where ids have gaps, as after a filter.
     """
     if n_cptys < 2:
         raise ValueError("n_cptys must be at least 2 so a seller differs from the buyer")
@@ -164,22 +167,22 @@ def sample_deals(
         buyer.alias("_buyer"),
         _uniform(seed, "seller", n_cptys - 1).alias("_seller_step"),
         (_uniform(seed, "volume", 99) + 1).cast("int").alias("volume"),
-        _uniform(seed, "instrument", n_instruments).alias("instrument_id"),
+        _uniform(seed, "instrument", n_instruments).alias("_number"),
     )
     drawn = drawn.select(
         "deal_no",
         F.col("_buyer").cast("string").alias("buyer_id"),
         F.pmod(F.col("_buyer") + 1 + F.col("_seller_step"), F.lit(n_cptys)).cast("string").alias("seller_id"),
         "volume",
-        "instrument_id",
+        "_number",
     )
     terms = instruments.select(
-        "instrument_id", "product", "underlying", "call_put", "expiry", "strike",
+        F.col(number).alias("_number"), "instrument_id", "product", "underlying", "call_put", "expiry", "strike",
         "exchange", "currency", "lot_size",
     )
     if n_instruments <= cfg.broadcast_max_rows:
         terms = F.broadcast(terms)
-    return drawn.join(terms, "instrument_id").select(
+    return drawn.join(terms, "_number").select(
         "deal_no", "buyer_id", "seller_id", "volume", "instrument_id", "product",
         "underlying", "call_put", "expiry", "strike", "exchange", "currency", "lot_size",
     )

@@ -39,15 +39,16 @@ def active_option_checks(cfg: MarginConfig = DEFAULT_CONFIG) -> list[tuple[str,
 
     Record marker is the pipe, strike is not 0, the type is not a future,
     status active, exchange and currency as configured. Comparisons are
-    exact, and a null never passes.
+    exact, and a null never passes, not even where every currency does.
     """
+    currency = F.col("currency")
     return [
         ("first_char", F.col("first_char") == F.lit(cfg.record_marker)),
         ("zero_strike", F.col("current_strike") != F.lit(0.0)),
         ("future", F.col("call_put_or_future") != F.lit(cfg.future_flag)),
         ("status", F.col("status") == F.lit(cfg.status)),
         ("exchange", F.col("exchange") == F.lit(cfg.exchange)),
-        ("currency", F.col("currency") == F.lit(cfg.currency)),
+        ("currency", currency.isNotNull() if cfg.currency is None else currency == F.lit(cfg.currency)),
     ]
 
 

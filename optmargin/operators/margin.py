@@ -77,19 +77,21 @@ def seller_margins(valued: DataFrame) -> DataFrame:
     )
 
 
-def net_margins(legs: DataFrame) -> DataFrame:
+def net_margins(legs: DataFrame, *counts: Column) -> DataFrame:
     """Net legs per counterparty, unrounded; null if any leg is null.
 
-    One-sided counterparties are kept; ids with no leg have no row.
+    One-sided counterparties are kept; ids with no leg have no row. ``counts``
+    are further aggregates over a counterparty's legs.
     """
-    return legs.groupBy("cpty_id").agg(null_if_any_null("amount").alias("margin_call"))
+    return legs.groupBy("cpty_id").agg(null_if_any_null("amount").alias("margin_call"), *counts)
 
 
-def margin_report(margins: DataFrame) -> DataFrame:
+def margin_report(margins: DataFrame, *keep: str) -> DataFrame:
     """Label, round once to cents and sort by label as text, then id."""
     return margins.select(
         "cpty_id",
         counterparty_label("cpty_id").alias("counterpart"),
+        *keep,
         round_cents("margin_call").alias("margin_call"),
     ).orderBy("counterpart", "cpty_id")
 
@@ -110,6 +112,15 @@ def margin_by_underlying(legs: DataFrame) -> DataFrame:
     return summed.select("cpty_id", "underlying", round_cents("margin_call").alias("margin_call"))
 
 
+def margin_by_currency(legs: DataFrame) -> DataFrame:
+    """Per (counterparty, currency): sum of legs, then rounded once to cents. Nothing is converted."""
+    summed = legs.groupBy("cpty_id", "currency").agg(null_if_any_null("amount").alias("margin_call"))
+    return summed.select(
+        "cpty_id", "currency", counterparty_label("cpty_id").alias("counterpart"),
+        round_cents("margin_call").alias("margin_call"),
+    )
+
+
 def margin_rollup(legs: DataFrame) -> DataFrame:
     """Totals per (counterparty, underlying), counterparty, underlying and overall.
 

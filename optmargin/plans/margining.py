@@ -7,18 +7,21 @@ returns a lazy DataFrame. The default configuration values today's book on
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optmargin.config import DEFAULT_CONFIG, MarginConfig
 from optmargin.operators import approx, margin
 from optmargin.operators.joins import broadcast_if
+from optmargin.operators.stress import DEFAULT_SHOCKS, shocked_changes, stress_margins
 from optmargin.operators.valuation import instrument_valuations as instrument_valuations_table
 from optmargin.plans.inputs import (
     RawInputs, book_of, instruments_of, market_of, materialized_lookup, prices_of, valuations_of,
 )
 from optmargin.plans.stages import StageLog
-from optmargin.session import source_key
+from optmargin.session import job_base, new_run_id, source_key
 
 
 def _valued_deals(raw: RawInputs, cfg: MarginConfig, terms=()) -> DataFrame:
@@ -101,6 +104,30 @@ def margin_by_underlying(spark: SparkSession, data_dir: str) -> DataFrame:
     return margin.margin_by_underlying(_legs_with_instrument(raw, DEFAULT_CONFIG, "underlying"))
 
 
+def margin_calls_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each counterparty's margin call split by its instruments' currency.
+
+    Instruments of every currency take part, where :func:`margin_calls` values
+    only those in euros. Amounts in different currencies are never netted.
+    """
+    cfg = DEFAULT_CONFIG.with_(currency=None)
+    return margin.margin_by_currency(_legs_with_instrument(RawInputs.load(spark, data_dir), cfg, "currency"))
+
+
+def margin_stress_test(
+    spark: SparkSession, data_dir: str, shocks: Sequence[int] = DEFAULT_SHOCKS, cfg: MarginConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """What each counterparty gains if all prices jump by each of ``shocks`` percent, its worst case marked.
+
+    Positions are revalued today, with only the spot moved. The worst loss
+    sizes the collateral that the counterparty should post.
+    """
+    raw = RawInputs.load(spark, data_dir)
+    changes = shocked_changes(instruments_of(raw, cfg), market_of(raw, cfg), shocks, cfg)
+    lookup = materialized_lookup(changes, cfg)
+    return stress_margins(book_of(raw, margin.MARGIN_BOOK_COLUMNS), lookup.df, shocks, lookup.small)
+
+
 def margin_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net and gross margin per counterparty x underlying, counterparty, underlying and total."""
     raw = RawInputs.load(spark, data_dir)
@@ -186,7 +213,6 @@ def margin_history(
     from optmargin.operators.backfill import (
         margin_history as backfill, market_history, run_days, valuation_history,
     )
-    from optmargin.session import job_base, new_run_id
     from optmargin.sources import files
 
     cfg = DEFAULT_CONFIG
@@ -245,18 +271,36 @@ def build_deals(
 
 def generated_book_margins(
     spark: SparkSession, data_dir: str, n_deals: int = 1_000_000, n_cptys: int = 1_000, seed: int = 0,
-    cfg: MarginConfig = DEFAULT_CONFIG,
+    cfg: MarginConfig = DEFAULT_CONFIG, book: DataFrame | None = None, out: str | None = None,
 ) -> DataFrame:
     """Margin calls over a generated book, whose deals name instruments by ``instrument_id``.
 
-    A load test of the margin job, free of real positions: the book is drawn by
-    :func:`build_deals` over today's instruments. Every gain has a loss on the
-    other side, so the margin calls add up to zero but for rounding.
+    A load test of the margin job, free of real positions: deals are drawn among
+    the instruments that have a lot size and a value change, and written. Every
+    gain has a loss on the other side, so the margin calls add up to zero but for
+    rounding. Give a ``book`` with the columns of :func:`build_deals` to margin
+    that instead; its deals in instruments without a valuation are left out.
     """
-    deals = build_deals(spark, data_dir, n_deals, n_cptys, seed).withColumnRenamed("deal_no", "deal_id")
-    values = materialized_lookup(valuations_of(RawInputs.load(spark, data_dir), cfg), cfg)
-    book = deals.select("deal_id", "buyer_id", "seller_id", "volume", "lot_size", "instrument_id")
-    return margin.margin_calls_from_book(book, values.df, values.small, key="instrument_id")
+    from optmargin.operators.deals import sample_deals
+    from optmargin.operators.instruments import assign_instrument_ids
+    from optmargin.session import job_dir
+    from optmargin.sources import files
+
+    raw = RawInputs.load(spark, data_dir)
+    terms = ("underlying", "exchange", "currency", "lot_size")
+    values = materialized_lookup(valuations_of(raw, cfg, extra=terms), cfg)
+    if book is None:
+        valued = values.df.where("lot_size is not null and value_change is not null")
+        # Ids have gaps where instruments have no value, so those that have one are numbered anew.
+        numbered = assign_instrument_ids(valued.withColumnRenamed("instrument_id", "line_no")).withColumnsRenamed(
+            {"instrument_id": "number", "line_no": "instrument_id"}
+        )
+        path = job_dir(spark, "generated_deals", out)
+        files.write_parquet(sample_deals(spark, numbered, n_deals, n_cptys, seed, cfg=cfg, number="number"), path)
+        book = spark.read.parquet(path)
+    deals = book.select(F.col("deal_no").alias("deal_id"), "buyer_id", "seller_id", "volume", "lot_size", "instrument_id")
+    legs = margin.margin_legs(margin.deal_valuations(deals, values.df, values.small, key="instrument_id"))
+    return margin.margin_report(margin.net_margins(legs, F.count(F.lit(1)).alias("legs")), "legs")
 
 
 def run_end_to_end(
@@ -271,15 +315,22 @@ def run_end_to_end(
     was finished with the same configuration and data, and does the others again
     in new folders, so what a stopped stage left behind is never read.
     """
+    stages = stage_log(spark, data_dir, job_base(spark, "end_to_end", out), cfg, run)
+    return write_margin_run(RawInputs.load(spark, data_dir), stages, cfg)
+
+
+def stage_log(spark: SparkSession, source: str, base: str, cfg: MarginConfig, run: str | None = None) -> StageLog:
+    """The stages of run ``run`` below ``base`` over the data in ``source``; a new run without a name."""
+    return StageLog(spark, f"{base}/run={run or new_run_id()}", f"{source_key(source)} {cfg!r}")
+
+
+def write_margin_run(raw: RawInputs, stages: StageLog, cfg: MarginConfig) -> DataFrame:
+    """Write every stage of the margin job that is not finished yet; returns the margin calls."""
     from optmargin.operators.market import market_snapshot
     from optmargin.operators.valuation import instrument_valuations
-    from optmargin.session import job_base, new_run_id
     from optmargin.sources import files
 
-    stages = StageLog(
-        spark, f"{job_base(spark, 'end_to_end', out)}/run={run or new_run_id()}", f"{source_key(data_dir)} {cfg!r}"
-    )
-    raw = RawInputs.load(spark, data_dir)
+    spark = raw.spark
     instruments = spark.read.schema(files.INSTRUMENTS_SCHEMA).parquet(
         stages.path("instruments", lambda path: files.write_parquet(instruments_of(raw, cfg), path))
     )

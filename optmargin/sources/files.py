@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Iterable, Optional
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 INSTRUMENTS_SCHEMA = (
@@ -54,10 +54,22 @@ def read_prices(spark: SparkSession, path: str, universe: Optional[Iterable[str]
     return df
 
 
+# How text tables are written and read: every value comes back as it was. Null
+# is an empty field and an empty text is "", blanks and line breaks are kept,
+# and a quote inside a quoted field is doubled.
+TEXT_TABLE = {
+    "header": True, "sep": ";", "escape": '"', "multiLine": True, "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+# Read back in place of an empty field, to tell it from ""; no text holds it.
+READ_TEXT_TABLE = TEXT_TABLE | {"nullValue": "\0null", "mode": "DROPMALFORMED", "columnPruning": False}
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
 def write_table(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a new ``;``-separated text table with a header to ``path``."""
     out = df.repartition(1) if single_file else df
-    out.write.mode("errorifexists").option("header", True).option("sep", ";").csv(path)
+    out.write.mode("errorifexists").options(**TEXT_TABLE).option("timestampNTZFormat", MICROSECONDS).csv(path)
 
 
 def read_vendor_codes(spark: SparkSession, path: str) -> DataFrame:
@@ -66,19 +78,26 @@ def read_vendor_codes(spark: SparkSession, path: str) -> DataFrame:
     Malformed rows are dropped; column pruning is off so the same rows count as
     malformed whichever columns a query selects.
     """
-    return (
-        spark.read.option("header", True)
-        .option("sep", ";")
-        .option("mode", "DROPMALFORMED")
-        .option("columnPruning", False)
-        .csv(path)
-    )
+    return spark.read.options(**READ_TEXT_TABLE).csv(path)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``file_name, line`` rows (line numbers are not kept)."""
-    return spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")
+    """Read text files as ``file_name, line_no, line`` rows; ``line_no`` counts from 1 in each file.
+
+    Large files are read by many tasks. Rows of one block of a file have rising
+    ids in file order, so a line's number is its place in its block plus the
+    lines of all earlier blocks. Only block counts are sorted.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"),
+    )
+    blocks = lines.groupBy("_file", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = F.sum("_n").over(Window.partitionBy("_file").orderBy("_block")) - F.col("_n")
+    starts = blocks.select("_file", "_block", (earlier - F.col("_first") + 1).alias("_shift"))
+    return lines.join(starts, ["_file", "_block"]).select(
+        "file_name", (F.col("_id") + F.col("_shift")).cast("int").alias("line_no"), "line"
     )
 
 
@@ -96,14 +115,7 @@ def read_deals(spark: SparkSession, path: str, schema: str = DEAL_FILE_SCHEMA) -
     answer a bare ``count()`` without parsing, so count the parsed rows (for
     example after a projection of all columns) when malformed rows matter.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("sep", ";")
-        .option("mode", "DROPMALFORMED")
-        .option("columnPruning", False)
-        .csv(path)
-    )
+    return spark.read.schema(schema).options(**READ_TEXT_TABLE).csv(path)
 
 
 def read_instruments(spark: SparkSession, path: str) -> DataFrame:
@@ -129,6 +141,9 @@ def write_report(report: DataFrame, path: str) -> None:
         .write.mode("errorifexists")
         .option("header", True)
         .option("sep", ";")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("charToEscapeQuoteEscaping", "\0")
         .option("nullValue", "")
         .option("emptyValue", "")
         .csv(path)

@@ -74,6 +74,29 @@ def test_stream_book_equals_batch_book(spark, sf0001, deal_parts, tmp_path):
     assert_same_rows(result.collect(), expected.select(*result.columns).collect())
 
 
+def test_compacted_book_equals_batch_book(spark, sf0001, deal_parts, tmp_path, monkeypatch):
+    def job(*args, **options):
+        return deal_streams.stream_current_deal_book(*args, compact_every=3, **options)
+
+    # The first compaction is stopped after its snapshot is written in part: the restart replays the batch.
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    _feed(deal_parts[:3], source)
+    with monkeypatch.context() as patch:
+        def stop(*args):
+            raise RuntimeError("stopped")
+        patch.setattr(deal_streams, "compact_stream_book", stop)
+        with pytest.raises(Exception, match="stopped"):
+            job(spark, sf0001, out=out, source=source, max_files_per_trigger=1)
+    partial = deal_streams.read_stream_book(spark, out)
+    seen = spark.read.parquet(*deal_parts[:3])
+    assert_same_rows(partial.collect(), current_deal_book(seen).select(*partial.columns).collect())
+    _feed(deal_parts[3:], source)
+    result = job(spark, sf0001, out=out, source=source, max_files_per_trigger=1)
+    assert spark.read.parquet(f"{out}/snapshots").first()["upto"] == 2
+    expected = current_deal_book(spark.read.parquet(table_path(sf0001, "deals")))
+    assert_same_rows(result.collect(), expected.select(*result.columns).collect())
+
+
 def test_stream_ingest_keeps_each_version_once(spark, sf0001, deal_parts, tmp_path):
     result = _run_in_two_steps(deal_streams.stream_deal_ingest, spark, sf0001, deal_parts, tmp_path)
     expected = spark.read.parquet(table_path(sf0001, "deals")).dropDuplicates(["deal_id", "version"])
