@@ -25,7 +25,6 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +42,7 @@ LEAST_SIMILARITY = 0.45  # below it, two words have nothing in common
 SHARED_PAIRS = 0.75
 GAP = 3
 WINDOW = 48  # characters; longer words are compared by overlapping windows
-PAIRS = 20_000  # pairs of words that are compared at a time
+PAIRS = 5_000  # pairs of words that are compared at a time; bounds the memory of a task
 SENTENCES = 4  # of each document that take part in learning
 PENALTY = 1.0  # of a wrongly placed sentence
 
@@ -171,12 +170,13 @@ def sentence_features(texts: Iterable[str], landmarks: list[str]) -> tuple[np.nd
     words, places = vocabulary.finish()
     words = words.to_pylist()
     row, table = similarities(words, landmarks)
-    hits = np.flatnonzero(row[places])
+    hits = np.flatnonzero((row > 0)[places])
     if not len(hits):
         return np.zeros(0, np.int64), np.zeros((0, len(landmarks)), np.float32)
     ends = np.fromiter((word[-1] in ".!?" for word in words), bool, len(words))
-    text = np.repeat(np.arange(len(vocabulary.sizes)), vocabulary.sizes)[hits]
-    sentence = np.r_[0, np.cumsum(ends[places])[:-1]][hits]
+    # Texts can hold millions of words: only words with a similarity get more than a small number each.
+    text = np.searchsorted(np.cumsum(vocabulary.sizes), hits, "right")
+    sentence = np.cumsum(ends[places], dtype=np.int32)[hits] - ends[places[hits]]
     starts = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (sentence[1:] != sentence[:-1])])
     return text[starts], np.maximum.reduceat(table[row[places[hits]]], starts, axis=0)
 
@@ -289,11 +289,11 @@ def score(documents: DataFrame, model: Model | None) -> DataFrame:
     if model is None:
         return documents.withColumn("score", F.lit(0.0))
 
-    @F.pandas_udf(DoubleType())
-    def worst_sentence(text: pd.Series) -> pd.Series:
-        document, features = sentence_features(text, model.landmarks)
+    @F.arrow_udf(DoubleType())
+    def worst_sentence(text: pa.Array) -> pa.Array:
+        document, features = sentence_features((one.as_py() for one in text), model.landmarks)
         margins = np.full(len(text), model.bias)
         np.maximum.at(margins, document, features @ model.projection @ model.weights + model.bias)
-        return pd.Series(1 / (1 + np.exp(-np.clip(model.slope * margins + model.offset, -30, 30))))
+        return pa.array(1 / (1 + np.exp(-np.clip(model.slope * margins + model.offset, -30, 30))))
 
     return documents.withColumn("score", worst_sentence(F.coalesce("text", F.lit(""))))

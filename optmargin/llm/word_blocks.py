@@ -53,7 +53,7 @@ class Vocabulary:
             return pa.array([], pa.string()), np.zeros(0, np.int32)
         chunks = pa.chunked_array(self.parts).unify_dictionaries().chunks
         places = np.concatenate([chunk.indices.to_numpy(zero_copy_only=False) for chunk in chunks])
-        return chunks[-1].dictionary, places.astype(np.int32)
+        return chunks[-1].dictionary, places.astype(np.int32, copy=False)
 
 
 def blocks_of(
