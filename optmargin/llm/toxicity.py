@@ -5,9 +5,9 @@ gap between the letters makes a match weaker, not void. So a disguised insult,
 with characters put in, doubled or left out, stays close to the plain one. A
 sentence is as similar to a word as its most similar word is.
 
-A Nyström approximation makes the machine linear: landmark words, the ones that
-set toxic documents apart, stand for the whole space, and a sentence becomes
-its similarities to them. The labels are those of whole documents, so each
+A Nyström approximation makes the machine linear: landmarks, one for each group
+of similar words that set toxic documents apart, stand for the whole space, and
+a sentence becomes its similarities to them. The labels are those of whole documents, so each
 document is represented by the sentence that looks most toxic, chosen anew
 while training. A document's score is that of its worst sentence.
 
@@ -21,12 +21,13 @@ rows that repeat score alike; without labels of both kinds every score is 0.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -34,7 +35,12 @@ from optmargin.llm.tables import stored, texts
 from optmargin.llm.word_blocks import Vocabulary
 
 SAMPLE = 20_000
-LANDMARKS = 24
+STEM = 3, 16  # letters; a stem is the start of a word or all of it
+STEMS_HELD = 300_000  # that a task counts at a time
+# A word that has nothing to do with toxicity reaches this log-likelihood ratio less than once in 100,000 times.
+LEAST_RATIO = 20
+LEAST_ODDS = 3  # how much more often a landmark's stem is in toxic texts than in clean ones
+SAME_GROUP = 0.6  # similarity from which one landmark stands for two stems
 LETTERS = 3  # of a subsequence
 DECAY = 0.5  # for each character that a subsequence spans
 LEAST_SIMILARITY = 0.45  # below it, two words have nothing in common
@@ -46,6 +52,7 @@ PAIRS = 5_000  # pairs of words that are compared at a time; bounds the memory o
 SENTENCES = 4  # of each document that take part in learning
 PENALTY = 1.0  # of a wrongly placed sentence
 
+WORD = re.compile(r"[^\W\d_]{3,}")
 MARKS = re.compile(r"[\W_]+")
 SPACED = re.compile(r"(?<!\S)(?:\w ){2,}\w(?!\S)")
 
@@ -89,6 +96,18 @@ def kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return inner.sum((1, 2))
 
 
+def _kernels(a: np.ndarray, b: np.ndarray, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The kernel of chosen rows of ``a`` with chosen rows of ``b``, some at a time."""
+    parts = (slice(k, k + PAIRS) for k in range(0, len(rows), PAIRS))
+    return np.concatenate([np.zeros(0, np.float32), *(kernel(a[rows[part]], b[others[part]]) for part in parts)])
+
+
+def _self_kernel(codes: np.ndarray) -> np.ndarray:
+    """Square root of each row's kernel with itself."""
+    every = np.arange(len(codes))
+    return np.sqrt(_kernels(codes, codes, every, every))
+
+
 def _letter_pairs(codes: np.ndarray, gap: int) -> np.ndarray:
     """The set of pairs of characters up to ``gap`` apart in each row, as 256 bits by a hash of the pair."""
     found = np.zeros((4, len(codes)), np.uint64)
@@ -181,18 +200,83 @@ def sentence_features(texts: Iterable[str], landmarks: list[str]) -> tuple[np.nd
     return text[starts], np.maximum.reduceat(table[row[places[hits]]], starts, axis=0)
 
 
-def find_landmarks(sample: DataFrame) -> list[str]:
-    """The words that set toxic documents apart most surely, given ``text, toxic``."""
-    words = sample.select(
-        "toxic", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,16}"), F.lit(0))))
-    ).toDF("toxic", "word")
+def stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of toxic and of clean texts with each stem, in parts, given ``text, toxic``."""
+
+    def counted() -> pa.RecordBatch:
+        stems = list(set(counts[0]) | set(counts[1]))
+        columns = [pa.array(stems, pa.string()), *(pa.array([counts[k][x] for x in stems], pa.int64()) for k in (1, 0))]
+        return pa.RecordBatch.from_arrays(columns, ["stem", "t", "c"])
+
+    counts = Counter(), Counter()
+    for batch in batches:
+        for text, toxic in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+            counts[toxic].update(
+                {word[:k] for word in set(WORD.findall(text.as_py().lower())) for k in range(STEM[0], min(len(word), STEM[1]) + 1)}
+            )
+            if len(counts[0]) + len(counts[1]) > STEMS_HELD:
+                yield counted()
+                counts = Counter(), Counter()
+    yield counted()
+
+
+def telling_stems(sample: DataFrame) -> list[str]:
+    """Stems that set toxic documents apart, surest first, given ``text, toxic``.
+
+    A log-likelihood ratio ranks the stems. It grows with the sample for all of them alike, so their order does not
+    depend on its size.
+    """
     all_toxic, all_texts = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
-    toxic, clean = F.sum("toxic") + 0.5, F.sum(1 - F.col("toxic")) + 0.5
-    counts = words.groupBy("word").agg(toxic.alias("t"), clean.alias("c")).where("t > 3")
-    odds = F.log(F.col("t") / (all_toxic + 1)) - F.log(F.col("c") / (all_texts - all_toxic + 1))
-    surest = (odds / F.sqrt(1 / F.col("t") + 1 / F.col("c"))).alias("surety")
-    best = counts.select("word", surest, odds.alias("odds")).where("odds > 1").orderBy(F.desc("surety"), "word")
-    return [row.word for row in best.limit(LANDMARKS).collect()]
+    all_clean = all_texts - all_toxic
+    if not all_toxic or not all_clean:
+        return []
+    t, c, share = F.col("t"), F.col("c"), all_toxic / all_texts
+
+    def term(seen: Column, expected: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+
+    ratio = 2 * (
+        term(t, (t + c) * share)
+        + term(c, (t + c) * (1 - share))
+        + term(all_toxic - t, (all_texts - t - c) * share)
+        + term(all_clean - c, (all_texts - t - c) * (1 - share))
+    )
+    found = (
+        sample.select("text", F.col("toxic").cast("int"))
+        .mapInArrow(stem_counts, "stem string, t long, c long")
+        .groupBy("stem")
+        .agg(F.sum("t").alias("t"), F.sum("c").alias("c"))
+        .where((t > 3) & (t * all_clean > LEAST_ODDS * c * all_toxic))
+        .select("stem", ratio.alias("ratio"))
+        .where(F.col("ratio") >= LEAST_RATIO)
+        .orderBy(F.desc("ratio"), F.desc(F.length("stem")), "stem")
+    )
+    return [row.stem for row in found.collect()]
+
+
+def find_landmarks(sample: DataFrame) -> list[str]:
+    """One stem for each group of similar ones that set toxic documents apart, given ``text, toxic``.
+
+    Toxic texts without any landmark are searched again on their own, where rarer words stand out, until all have one
+    or share no telling word.
+    """
+    landmarks, left = [], sample
+    while True:
+        stems = [*landmarks, *telling_stems(left)]
+        codes, known = _codes(stems), len(landmarks)
+        norm = _self_kernel(codes)
+        others = np.arange(len(stems))
+        while len(others):
+            best = others[0]
+            if best >= known:
+                landmarks.append(stems[best])
+            alike = _kernels(codes, codes, others, np.full(len(others), best)) / (norm[others] * norm[best])
+            nested = [stems[k].startswith(stems[best]) or stems[best].startswith(stems[k]) for k in others]
+            others = others[((alike < SAME_GROUP) & ~np.array(nested)) | ((others < known) & (others > best))]
+        if len(landmarks) == known:
+            return landmarks
+        has_one = F.lower("text").rlike(rf"(?<!\p{{L}})({'|'.join(landmarks)})")
+        left = sample.where((F.col("toxic") == 0) | ~has_one)
 
 
 def fit_machine(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:

@@ -64,6 +64,19 @@ def test_disguised_insults_are_found_in_new_documents(spark):
     assert toxicity.learn(documents.limit(0), spark.createDataFrame(labels, "doc_id long, toxic int")) is None
 
 
+def test_every_insult_has_a_landmark(spark):
+    draw = random.Random(7)
+    # Made-up insults, and fillers of which some are a little more common in toxic texts.
+    insults = ["".join(draw.choices("bcdfgjklmnpqrstvwxz", k=7)) for _ in range(30)]
+    rows = []
+    for k in range(1800):
+        words = draw.choices(["river", "table", "green", "walks"], k=8) + ["often"] * (draw.random() < (0.2, 0.9)[k % 5 == 0])
+        rows.append((" ".join(words + [insults[k // 5 % 30] + draw.choice(["", "ab", "ou"])] * (k % 5 == 0)), int(k % 5 == 0)))
+    found = toxicity.find_landmarks(spark.createDataFrame(rows, "text string, toxic int"))
+    assert all(any(mark.startswith(word) for mark in found) for word in insults)
+    assert len(found) <= 32
+
+
 def test_page_layout():
     page = """<title>no</title><p>One &amp; two<p hidden>no</p><div style="display: none">no<p>no</div>b<b>ol</b>d<br>next
     <table><tr><th>Name<th>Qty<tr><td>apple pie<td>3</table><ol><li>a<li>b</ol><script>var t="</p>";</script>5 < 6"""
