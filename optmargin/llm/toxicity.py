@@ -49,6 +49,7 @@ SHARED_PAIRS = 0.75
 GAP = 3
 WINDOW = 48  # characters; longer words are compared by overlapping windows
 PAIRS = 5_000  # pairs of words that are compared at a time; bounds the memory of a task
+LEAST_HASHES = 4
 SENTENCES = 4  # of each document that take part in learning
 PENALTY = 1.0  # of a wrongly placed sentence
 
@@ -307,6 +308,35 @@ def fit_sigmoid(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
+def without_near_copies(labelled: DataFrame) -> DataFrame:
+    """One of each group of near copies with one label, given ``doc_id, text, toxic``.
+
+    Otherwise their words would seem to be as telling as those that many different documents share. Near copies have
+    all but one of their :data:`LEAST_HASHES` least sentence hashes in common. Texts with fewer sentences must have all.
+    """
+    sentences = F.filter(F.transform(F.split("text", "[.!?\\n]+"), lambda x: F.trim(x)), lambda x: x != "")
+    least = F.slice(F.array_sort(F.array_distinct(F.transform(sentences, lambda x: F.xxhash64(x)))), 1, LEAST_HASHES)
+    once = stored(
+        labelled.withColumn("least", least)
+        .groupBy(F.xxhash64("least").alias("name"), "toxic")
+        .agg(F.min_by(F.struct("doc_id", "text", "least"), "doc_id").alias("row"))
+        .select("row.*", "toxic", "name"),
+        "different_texts",
+    )
+    all_but_one = F.transform("least", lambda x: F.xxhash64(F.array_remove("least", x)))
+    keys = F.when(F.size("least") < LEAST_HASHES, F.array("name")).otherwise(all_but_one)
+    first = (
+        once.select("toxic", F.struct("doc_id", "name", F.size(keys).alias("keys")).alias("row"), F.explode(keys).alias("key"))
+        .groupBy("toxic", "key")
+        .agg(F.min("row").alias("row"))
+        .groupBy("toxic", "row")
+        .count()
+        .where("count = row.keys")
+        .select("toxic", "row.doc_id", "row.name")
+    )
+    return once.join(F.broadcast(first), ["toxic", "doc_id", "name"]).select("doc_id", "text", "toxic")  # bounded by the sample
+
+
 def learn(documents: DataFrame, labels: DataFrame) -> Model | None:
     """Fit the machine to documents whose ``doc_id`` has a label ``toxic``."""
     chosen = (
@@ -317,15 +347,7 @@ def learn(documents: DataFrame, labels: DataFrame) -> Model | None:
         .limit(SAMPLE)
     )
     labelled = texts(documents).join(F.broadcast(chosen), "doc_id")  # at most SAMPLE rows
-    # Near copies nearly always share the sentence with the least hash: one of them takes part, or their words
-    # would seem to be as telling as those that many different documents share.
-    sentence = F.array_min(F.transform(F.split("text", "[.!?\\n]+"), lambda x: F.xxhash64(x)))
-    sample = stored(
-        labelled.groupBy(sentence.alias("sentence"))
-        .agg(F.min_by(F.struct("doc_id", "text", "toxic"), "doc_id").alias("row"))
-        .select("row.*"),
-        "labelled_texts",
-    )
+    sample = stored(without_near_copies(labelled), "labelled_texts")
     landmarks = find_landmarks(sample)
     if not landmarks:
         return None

@@ -77,6 +77,16 @@ def test_every_insult_has_a_landmark(spark):
     assert len(found) <= 32
 
 
+def test_only_near_copies_are_left_out_of_learning(spark):
+    short = [(k, f"Remark number {k}.", k % 2) for k in range(40)]
+    long = [f"Sentence {k}" for k in range(40)]
+    licensed = [(100 + k, "\n".join(["Free to use", "No warranty", *(f"Line {k} {j}" for j in range(6))]), 0) for k in range(40)]
+    copies = [(200, ". ".join(long), 0), (201, ". ".join(long) + ".", 0), (202, ". ".join([*long, "More"]), 0)]
+    rows = [*short, *licensed, *copies, (300, "Remark number 3.", 1), (301, "", 0)]
+    found = toxicity.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert sorted(r.doc_id for r in found.collect()) == [*range(40), *range(100, 140), 200, 301]
+
+
 def test_page_layout():
     page = """<title>no</title><p>One &amp; two<p hidden>no</p><div style="display: none">no<p>no</div>b<b>ol</b>d<br>next
     <table><tr><th>Name<th>Qty<tr><td>apple pie<td>3</table><ol><li>a<li>b</ol><script>var t="</p>";</script>5 < 6"""
