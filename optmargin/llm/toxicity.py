@@ -9,7 +9,9 @@ A Nyström approximation makes the machine linear: landmarks, one for each group
 of similar words that set toxic documents apart, stand for the whole space, and
 a sentence becomes its similarities to them. The labels are those of whole documents, so each
 document is represented by the sentence that looks most toxic, chosen anew
-while training. A document's score is that of its worst sentence.
+while training. A document's score is that of its worst sentence. How much of
+the whole text belongs to each group of words counts too: several such words
+tell more than one.
 
 Learning reads a bounded sample of labelled documents, :data:`SAMPLE` rows.
 Scoring reads every text whole.
@@ -50,10 +52,12 @@ GAP = 3
 WINDOW = 48  # characters; longer words are compared by overlapping windows
 PAIRS = 5_000  # pairs of words that are compared at a time; bounds the memory of a task
 LEAST_HASHES = 4
+SHARE_WORDS = 50
 SENTENCES = 4  # of each document that take part in learning
 PENALTY = 1.0  # of a wrongly placed sentence
 
 WORD = re.compile(r"[^\W\d_]{3,}")
+START = "^"  # no letter: what begins like a stem is closer to it than what ends like it
 MARKS = re.compile(r"[\W_]+")
 SPACED = re.compile(r"(?<!\S)(?:\w ){2,}\w(?!\S)")
 
@@ -81,6 +85,11 @@ def _codes(words: list[str]) -> np.ndarray:
     return codes
 
 
+def _stem_codes(stems: list[str]) -> np.ndarray:
+    """Stems as rows of codes, each after the mark of a word's start."""
+    return _codes([START + stem for stem in stems])
+
+
 def kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The subsequence kernel of each row of ``a`` with the same row of ``b``."""
     match = ((a[:, :, None] == b[:, None, :]) & (a[:, :, None] != 0)).astype(np.float32) * np.float32(DECAY**2)
@@ -129,11 +138,11 @@ def similarities(words: list[str], landmarks: list[str]) -> tuple[np.ndarray, np
     step = WINDOW // 2
     pieces, owners = [], []
     for k, word in enumerate(words):
-        word = MARKS.sub("", word)
+        word = START + MARKS.sub("", word)
         for start in range(0, max(1, len(word) - step), step) if len(word) > WINDOW else (0,):
             pieces.append(word[start : start + WINDOW])
             owners.append(k)
-    marks = _codes(landmarks)
+    marks = _stem_codes(landmarks)
     mark_pairs = _letter_pairs(marks, 1)
     enough = SHARED_PAIRS * np.bitwise_count(mark_pairs).sum(0)
     mark_norm = np.sqrt(kernel(marks, marks))
@@ -184,7 +193,11 @@ def similarities(words: list[str], landmarks: list[str]) -> tuple[np.ndarray, np
 
 
 def sentence_features(texts: Iterable[str], landmarks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the text and the similarities of each sentence that has any, in order of texts."""
+    """The number of the text and the features of each sentence that has any, in order of texts.
+
+    Features are the sentence's similarities, then how much of the whole text is words of each landmark's group, per
+    :data:`SHARE_WORDS` words.
+    """
     vocabulary = Vocabulary()
     vocabulary.add_texts(texts, split_words)
     words, places = vocabulary.finish()
@@ -192,13 +205,19 @@ def sentence_features(texts: Iterable[str], landmarks: list[str]) -> tuple[np.nd
     row, table = similarities(words, landmarks)
     hits = np.flatnonzero((row > 0)[places])
     if not len(hits):
-        return np.zeros(0, np.int64), np.zeros((0, len(landmarks)), np.float32)
+        return np.zeros(0, np.int64), np.zeros((0, 2 * len(landmarks)), np.float32)
     ends = np.fromiter((word[-1] in ".!?" for word in words), bool, len(words))
     # Texts can hold millions of words: only words with a similarity get more than a small number each.
     text = np.searchsorted(np.cumsum(vocabulary.sizes), hits, "right")
     sentence = np.cumsum(ends[places], dtype=np.int32)[hits] - ends[places[hits]]
     starts = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (sentence[1:] != sentence[:-1])])
-    return text[starts], np.maximum.reduceat(table[row[places[hits]]], starts, axis=0)
+    found = table[row[places[hits]]]
+    best = np.maximum.reduceat(found, starts, axis=0)
+    own, back = np.unique(text[starts], return_inverse=True)
+    sums = np.add.reduceat(np.where(found >= SAME_GROUP, found, 0), np.searchsorted(text, own), axis=0)
+    # A short text counts as a longer one: a single hit in it is no habit.
+    share = sums * (SHARE_WORDS / (np.array(vocabulary.sizes)[own] + SHARE_WORDS))[:, None].astype(np.float32)
+    return text[starts], np.concatenate([best, share[back]], axis=1)
 
 
 def stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,7 +283,7 @@ def find_landmarks(sample: DataFrame) -> list[str]:
     landmarks, left = [], sample
     while True:
         stems = [*landmarks, *telling_stems(left)]
-        codes, known = _codes(stems), len(landmarks)
+        codes, known = _stem_codes(stems), len(landmarks)
         norm = _self_kernel(codes)
         others = np.arange(len(stems))
         while len(others):
@@ -366,17 +385,18 @@ def learn(documents: DataFrame, labels: DataFrame) -> Model | None:
             )
 
     found = sample.select("doc_id", "text", F.col("toxic").cast("int")).mapInArrow(worst, "doc_id long, toxic int, features array<float>").toPandas()
-    x = np.array([row if len(row) else np.zeros(len(landmarks)) for row in found["features"]], np.float64)
+    x = np.array([row if len(row) else np.zeros(2 * len(landmarks)) for row in found["features"]], np.float64)
     found = found.assign(document=found["doc_id"].factorize()[0])
     document, y = found["document"].to_numpy(), found["toxic"].to_numpy()
     if len(set(y.tolist())) < 2:
         return None
-    marks = _codes(landmarks)
+    marks = _stem_codes(landmarks)
     pairs = np.indices((len(landmarks), len(landmarks))).reshape(2, -1)
     matrix = kernel(marks[pairs[0]], marks[pairs[1]]).reshape(len(landmarks), -1).astype(np.float64)
     norm = np.sqrt(np.diag(matrix))
     values, vectors = np.linalg.eigh(matrix / norm[:, None] / norm[None, :])
     projection = vectors @ np.diag(1 / np.sqrt(np.maximum(values, 1e-2))) @ vectors.T
+    projection = np.kron(np.eye(2), projection)  # for a sentence and for its whole text
     mapped = x @ projection
     margins = x.sum(1)
     for _ in range(4):  # the sentence that stands for a document depends on the machine, and the other way round

@@ -87,6 +87,21 @@ def test_only_near_copies_are_left_out_of_learning(spark):
     assert sorted(r.doc_id for r in found.collect()) == [*range(40), *range(100, 140), 200, 301]
 
 
+def test_several_words_of_a_group_tell_more_than_one(spark):
+    draw = random.Random(8)
+    plain = ["river", "table", "green", "walks", "seven", "music", "paper", "cloud", "stone", "early"]
+
+    def text(hits):
+        return " ".join(draw.sample(draw.choices(plain, k=60) + ["brakul" + draw.choice(["", "a", "en", "os", "ti"]) for _ in range(hits)], 60 + hits))
+
+    # Made-up texts: clean ones have one word of the group at most, toxic ones have four.
+    rows = [(k, text(4 if k % 4 == 0 else k % 2), int(k % 4 == 0)) for k in range(400)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn(documents.drop("toxic"), documents.drop("text"))
+    new = spark.createDataFrame([(k, text((0, 1, 4)[k % 3])) for k in range(30)], "doc_id long, text string")
+    assert {r.doc_id for r in toxicity.score(new, model).collect() if r.score >= 0.5} == {*range(2, 30, 3)}
+
+
 def test_page_layout():
     page = """<title>no</title><p>One &amp; two<p hidden>no</p><div style="display: none">no<p>no</div>b<b>ol</b>d<br>next
     <table><tr><th>Name<th>Qty<tr><td>apple pie<td>3</table><ol><li>a<li>b</ol><script>var t="</p>";</script>5 < 6"""
