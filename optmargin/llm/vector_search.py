@@ -1,12 +1,13 @@
 """Exact search for the vectors with the highest inner product, a block at a time.
 
-Vectors lie in blocks by ranges of their ids. A block keeps the greatest and the
+Vectors lie in blocks in the order of their ids. A block keeps the greatest and the
 least value of each component, so the sum of a query's best possible terms
 bounds every score in the block. A query goes through the blocks from the
 highest bound down and stops when the next bound is below the k-th best score
 found: what is left can't change the result. Scores are whole numbers.
 
-Queries and blocks meet in a grid of cells, each with a bounded number of both.
+Queries and blocks meet in a grid of cells, each with a bounded number of both:
+vectors are dealt by their place in that order, however their ids are spread.
 
 Defined results: components are scaled and rounded down to whole numbers; a
 vector that is null, or has a null or non-finite component, takes no part; a
@@ -23,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from optmargin.llm.tables import stored
+
 SCALE = 256
 BLOCK = 256  # vectors
 CELL_BLOCKS = 16
@@ -89,6 +92,26 @@ def best_in_cell(
     return query_ids[row], found[row, place], scores[row, place], scored
 
 
+def in_order(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with their ``place`` in the order of ``vec_id``, from 0 without gaps, and their number.
+
+    Rows that share an id spread over tasks like any others.
+    """
+    spread = rows.withColumn("row", F.monotonically_increasing_id()).repartitionByRange("vec_id", "row")
+    sorted_rows = spread.sortWithinPartitions("vec_id", "row").drop("row")
+    own = F.monotonically_increasing_id()  # a task's number, then the row's place in the task
+    parts = stored(
+        sorted_rows.select("*", F.shiftright(own, 33).alias("part"), own.bitwiseAND(F.lit(2**33 - 1)).alias("place")),
+        "vectors_in_order",
+    )
+    starts, size = [], 0
+    for part, count in sorted(parts.groupBy("part").count().collect()):
+        starts.append((part, size))
+        size += count
+    before = F.broadcast(rows.sparkSession.createDataFrame(starts, "part long, start long"))  # a row for each task
+    return parts.join(before, "part").withColumn("place", F.col("start") + F.col("place")).drop("part", "start"), size
+
+
 def search(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = SCALE) -> DataFrame:
     """The ``k`` highest scores of each query among all vectors but its own.
 
@@ -102,14 +125,13 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = SCAL
         )
 
     rows, asked = whole(vectors), whole(queries)
-    size, first, last = rows.agg(F.count("*"), F.min("vec_id"), F.max("vec_id")).first()
+    numbered, size = in_order(rows)
     columns = 1 + size // (BLOCK * CELL_BLOCKS)
     lines = 1 + asked.count() // CELL_QUERIES
-    # Ranges of ids; a range that holds more than its share still goes through block by block.
-    width = (last - first) // columns + 1 if size else 1
-    column = F.floor((F.col("vec_id") - (first or 0)) / width).cast("int")
+    column = F.floor(F.col("place") / (BLOCK * CELL_BLOCKS)).cast("int")
     line = F.pmod(F.xxhash64("vec_id"), F.lit(lines)).cast("int")
-    dealt = rows.withColumn("column", column).withColumn("line", F.explode(F.sequence(F.lit(0), F.lit(lines - 1))))
+    placed = numbered.withColumn("column", column).drop("place")
+    dealt = placed.withColumn("line", F.explode(F.sequence(F.lit(0), F.lit(lines - 1))))
     spread = asked.withColumn("line", line).withColumn(
         "column", F.explode(F.sequence(F.lit(0), F.lit(columns - 1)))
     )

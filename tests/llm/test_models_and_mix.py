@@ -123,3 +123,12 @@ def test_search_equals_brute_force(spark):
         scores = sorted((-sum(a * b for a, b in zip(whole[q], v, strict=True)), k) for k, v in whole.items() if k != q)
         expected |= {(q, rank, k, -score) for rank, (score, k) in enumerate(scores[:5], 1)}
     assert {tuple(r) for r in found} == expected
+
+
+def test_places_do_not_depend_on_how_ids_are_spread(spark):
+    ids = [*range(500), *[600] * 400, 10**12]
+    rows = spark.createDataFrame([(k, [n]) for n, k in enumerate(ids)], "vec_id long, values array<long>")
+    found, size = vector_search.in_order(rows)
+    places = sorted((r.place, r.vec_id) for r in found.collect())
+    assert size == len(ids) and places == [*enumerate(ids)]
+    assert vector_search.search(rows.limit(0).withColumnRenamed("values", "embedding"), rows.limit(0).withColumnRenamed("values", "embedding")).count() == 0
