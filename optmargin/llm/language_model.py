@@ -1,4 +1,4 @@
-"""Scoring documents with an interpolated n-gram language model trained on the corpus.
+"""Scoring documents with an interpolated bigram language model trained on the corpus.
 
 A word's probability mixes three estimates: how often it followed the word
 before it, how often it occurs at all, and an equal share for every word. The
