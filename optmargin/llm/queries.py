@@ -14,11 +14,14 @@ from optmargin.llm import (
     bpe,
     chat,
     exact_dedup,
+    fill_in_middle,
+    hard_negatives,
     html_text,
     language_model,
     line_dedup,
     mixing,
     simhash,
+    suffix_repeats,
     toxicity,
     vector_search,
 )
@@ -119,3 +122,32 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations for training and report what is read back from the result."""
     vocabulary = bpe.read_vocabulary(tokenizer_file())
     return chat.read_back(chat.format_conversations(turns, vocabulary), vocabulary)
+
+
+def repeated_strings_removed(spark: SparkSession, data_dir: str, min_bytes: int = 400) -> DataFrame:
+    """Every document without any of the long strings that occur more than once, as sizes and a digest."""
+    documents = read_table(spark, data_dir, "documents")
+    lengths = F.transform("removed", lambda span: span["after"] - span["first"])
+    removed = F.aggregate(lengths, F.lit(0).cast("long"), lambda total, one: total + one)
+    return suffix_repeats.without_repeats(documents, min_bytes, keep_first=False).select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def hard_negatives_mined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three hardest negatives for each of the five positives of every fiftieth vector.
+
+    The label of every seventh vector is moved to the next one of ten first, as noise.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", moved.alias("label"))
+    return hard_negatives.mine(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def middles_moved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, and the text rebuilt from it, as digests."""
+    return fill_in_middle.digests(read_table(spark, data_dir, "documents"))
