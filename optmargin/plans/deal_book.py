@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optmargin.config import DEFAULT_CONFIG
-from optmargin.operators import activity, approx, deals
+from optmargin.operators import activity, approx, compression, daily_summaries, deal_history, deals
 from optmargin.plans.inputs import RawInputs, book_of, instruments_of, materialized_lookup
 from optmargin.session import job_dir
 from optmargin.sources import files
@@ -95,3 +95,31 @@ def approx_heavy_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series carrying more than 1% of the current deals, by a frequent-items sketch."""
     book = book_of(RawInputs.load(spark, data_dir), ("isin",))
     return approx.heavy_hitters(book, "isin", min_share=0.01, name="deals")
+
+
+def reversed_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deals that the same two counterparties reverse within an hour, a sign of trades made for show."""
+    book = book_of(RawInputs.load(spark, data_dir), ("trade_time", "buyer_id", "seller_id", "volume", "isin"))
+    return deal_history.reversed_deals(book)
+
+
+def compress_deals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The deal book with offsetting deals replaced by fewer ones, written and read back."""
+    book = book_of(RawInputs.load(spark, data_dir), ("buyer_id", "seller_id", "volume", "isin", "lot_size"))
+    path = job_dir(spark, "compressed_deals", out)
+    # Read several times below, so the book is taken from the feed once.
+    files.write_parquet(book, f"{path}/book")
+    files.write_parquet(compression.compress_deals(spark.read.parquet(f"{path}/book")), f"{path}/compressed")
+    return spark.read.parquet(f"{path}/compressed")
+
+
+def rolling_active_counterparties(spark: SparkSession, data_dir: str, days: int = 30, out: str | None = None) -> DataFrame:
+    """Different counterparties of each underlying in the past ``days`` days, from stored daily summaries.
+
+    The summaries answer any other range of days, too: see
+    :func:`optmargin.operators.daily_summaries.counterparties_between`.
+    """
+    book = book_of(RawInputs.load(spark, data_dir), ("underlying", "trade_time", "buyer_id", "seller_id"))
+    path = job_dir(spark, "daily_counterparties", out)
+    files.write_parquet(daily_summaries.daily_counterparties(book), path)
+    return daily_summaries.rolling_counterparties(spark.read.parquet(path), days)

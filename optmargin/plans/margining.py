@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from optmargin.config import DEFAULT_CONFIG, MarginConfig
+from optmargin.config import DEFAULT_CONFIG, MarginConfig, as_date
 from optmargin.operators import approx, margin
 from optmargin.operators.joins import broadcast_if
 from optmargin.operators.stress import DEFAULT_SHOCKS, shocked_changes, stress_margins
@@ -209,7 +209,6 @@ def margin_history(
     day and nothing stored is deleted. The days of each run are stored too: a
     day that no longer has any leg loses its earlier rows.
     """
-    from optmargin.config import as_date
     from optmargin.operators.backfill import (
         margin_history as backfill, market_history, run_days, valuation_history,
     )
@@ -331,11 +330,12 @@ def write_margin_run(raw: RawInputs, stages: StageLog, cfg: MarginConfig) -> Dat
     from optmargin.sources import files
 
     spark = raw.spark
+    up_to_today = F.col("date") <= F.lit(as_date(cfg.today))
     instruments = spark.read.schema(files.INSTRUMENTS_SCHEMA).parquet(
         stages.path("instruments", lambda path: files.write_parquet(instruments_of(raw, cfg), path))
     )
     prices = files.read_prices(
-        spark, stages.path("prices", lambda path: files.write_prices(prices_of(raw, cfg), path))
+        spark, stages.path("prices", lambda path: files.write_prices(prices_of(raw, cfg).where(up_to_today), path))
     )
     book = spark.read.parquet(stages.path("deal_book", lambda path: files.write_parquet(book_of(raw), path)))
 

@@ -16,7 +16,7 @@ from optmargin.config import DEFAULT_CONFIG, MarginConfig, as_date
 from optmargin.operators import history, market, valuation
 from optmargin.operators.instruments import series_drop_reasons
 from optmargin.plans.inputs import RawInputs, instruments_of, market_of, prices_of, valuations_of
-from optmargin.session import job_base, job_dir, new_run_id
+from optmargin.session import job_base, job_dir, new_run_id, source_key
 from optmargin.sources import files
 from optmargin.sources.quotes import quote_quality, read_raw_quotes as parse_raw_quotes
 from optmargin.sources.series import (
@@ -169,7 +169,7 @@ def instrument_master_upsert(
     last day.
     """
     raw = RawInputs.load(spark, data_dir)
-    base = job_base(spark, "instrument_master", path)
+    base = path.rstrip("/") if path else f"{job_base(spark, 'instrument_master')}/{source_key(data_dir)}"
     schema = (
         "isin string, valid_from date, valid_to date, product string, underlying string, "
         "call_put string, expiry date, strike double, exchange string, currency string, "

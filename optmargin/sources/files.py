@@ -7,6 +7,7 @@ read and written with Spark's CSV source.
 
 from __future__ import annotations
 
+import re
 from typing import Iterable, Optional
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -81,9 +82,23 @@ def read_vendor_codes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**READ_TEXT_TABLE).csv(path)
 
 
+def read_delivered_codes(spark: SparkSession, path: str) -> DataFrame:
+    """Read a vendor code file as it is delivered, every column a string.
+
+    Column names such as ``PRODUCT ID`` become ``product_id``. Lines may end in CRLF,
+    which the first line tells.
+    """
+    first = spark.read.option("lineSep", "\n").text(path).where("value <> ''").first()
+    line_end = "\r\n" if first and first["value"].endswith("\r") else "\n"
+    codes = spark.read.options(**READ_TEXT_TABLE).option("lineSep", line_end).csv(path)
+    return codes.toDF(*(re.sub("[^a-z0-9]+", "_", name.strip().lower()) for name in codes.columns))
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as ``file_name, line_no, line`` rows; ``line_no`` counts from 1 in each file.
 
+    Lines end in LF or CRLF; neither is part of ``line``.
+
     Large files are read by many tasks. Rows of one block of a file have rising
     ids in file order, so a line's number is its place in its block plus the
     lines of all earlier blocks. Only block counts are sorted.
@@ -91,7 +106,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("_id"), F.regexp_replace("value", "\\r\\z", "").alias("line"),
     )
     blocks = lines.groupBy("_file", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = F.sum("_n").over(Window.partitionBy("_file").orderBy("_block")) - F.col("_n")
