@@ -8,7 +8,7 @@ paragraphs and headings, marks before list items, and table cells in columns.
 
 Defined results: a null or empty page has an empty text; broken markup never
 fails, what can't be read as a tag is text; rows that repeat give equal texts.
-All columns of the input are kept.
+All columns of the input are kept, but for one named ``text``, which is replaced.
 """
 
 from __future__ import annotations
@@ -54,12 +54,25 @@ SCOPES = {"li": ("ul", "ol", "menu", "table"), "dt": ("dl",), "dd": ("dl",), "op
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.DOTALL
 )
-HIDDEN = re.compile(
-    r"""(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I
-)
+ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+)))?""")
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 
 
+def attributes(tag: str) -> dict[str, str]:
+    """Names and values of a tag's attributes; the first of one name counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(tag):
+        found.setdefault(name.lower(), html.unescape("".join(values)))
+    return found
+
+
+def shown(own: dict[str, str]) -> tuple[bool, str]:
+    """Whether an element with these attributes takes part in the layout, and its visibility if it sets one."""
+    rules = (rule.partition(":") for rule in own.get("style", "").lower().split(";"))
+    style = {name.strip(): value.replace("!important", "").strip() for name, _, value in rules}
+    return "hidden" not in own and style.get("display") != "none", style.get("visibility", "")
+
+
 def elements(page: str) -> Iterator[tuple[str, str, str]]:
     """Events of a well-formed tree: ``("open", name, attributes)``, ``("close", name, "")``, ``("text", "", text)``."""
     opened: list[str] = []
@@ -166,17 +179,22 @@ def visible_text(page: str) -> str:
     tables: list[list[list[list[str]]]] = []
     lists: list[list] = []  # kind and number of items of each open list
     hidden = preformatted = 0
-    path: list[bool] = []  # for each open element, whether it is hidden
+    path: list[tuple[bool, bool]] = []  # for each open element, whether it is left out, and whether its text is seen
     for event, name, value in elements(page):
         if event == "open":
-            path.append(name in UNSEEN or bool(value and HIDDEN.search(value)))
-            hidden += path[-1]
+            own = attributes(value) if value else {}
+            present, visibility = shown(own)
+            seen = path[-1][1] if path else True
+            if visibility:
+                seen = visibility not in ("hidden", "collapse")
+            path.append((name in UNSEEN or not present, seen))
+            hidden += path[-1][0]
         elif event == "close":
-            gone = path.pop()
+            gone, _ = path.pop()
             hidden -= gone
             if gone:
                 continue
-        if hidden:
+        if hidden or event == "text" and path and not path[-1][1]:
             continue
         if event == "text":
             if preformatted:
@@ -195,7 +213,11 @@ def visible_text(page: str) -> str:
         if name == "pre":
             preformatted += 1 if event == "open" else -1
         elif name in ("ul", "ol"):
-            lists.append([name, 0]) if event == "open" else lists and lists.pop()
+            if event == "open":
+                start = own.get("start", "")
+                lists.append([name, int(start) - 1 if re.fullmatch(r"-?[0-9]{1,9}", start) else 0])
+            elif lists:
+                lists.pop()
             out.mark = ""
         elif name == "li":
             out.mark = ""
