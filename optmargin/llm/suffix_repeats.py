@@ -32,14 +32,16 @@ from pyspark.sql import functions as F
 
 from optmargin.llm.tables import stored
 
-SHORTEST = 48  # bytes of the strings that windows are first dealt by
+SHORTEST = 128  # bytes of the strings that windows are first dealt by
 MOST = 2048  # different pieces that are compared in one task
 RUN = 2048  # windows in a piece
 BLOCK_BYTES = 1 << 20
 
-DOCUMENT = ["doc_id", "text_hash"]
-PIECES = "doc_id long, text_hash long, key long, piece binary, start long, windows long, within boolean"
-TEXTS = "key long, piece binary, doc_id long, text_hash long, start long, windows long, data binary"
+# A text is a document or, where windows are dealt anew, a part of one that begins at ``base``.
+TEXT = ["doc_id", "text_hash", "base"]
+PIECES = "doc_id long, text_hash long, base long, key long, piece binary, start long, windows long, within boolean"
+TEXTS = "key long, piece binary, crowded boolean, doc_id long, text_hash long, start long, windows long, data binary"
+RANGES = "doc_id long, text_hash long, first long, after long"
 SPANS = "array<struct<first: long, after: long>>"
 
 
@@ -172,13 +174,8 @@ def repeats(pieces: list[tuple], min_bytes: int) -> list[tuple[np.ndarray, np.nd
     return [(matched[a : a + n] >= 0, later[a : a + n]) for a, n in zip(first, windows)]
 
 
-def _spans(marked: np.ndarray) -> list[dict[str, int]]:
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], marked.astype(np.int8), [0]])))
-    return [{"first": int(a), "after": int(b)} for a, b in edges.reshape(-1, 2)]
-
-
 def _cutter(min_bytes: int, width: int):
-    """Cuts texts, or the given ranges of windows of texts, into pieces."""
+    """Cuts texts into pieces."""
 
     def block(held: list[tuple]) -> pa.RecordBatch:
         text, keys, starts, windows, within = cut([x[3] for x in held], min_bytes, width)
@@ -188,58 +185,59 @@ def _cutter(min_bytes: int, width: int):
         ]
         doc_ids, hashes, bases = (pa.array([x[k] for x in held], pa.int64()).take(pa.array(text)) for k in range(3))
         return pa.RecordBatch.from_arrays(
-            [doc_ids, hashes, pa.array(keys, pa.int64()), pa.array(pieces, pa.binary()),
+            [doc_ids, hashes, bases, pa.array(keys, pa.int64()), pa.array(pieces, pa.binary()),
              pa.array(bases.to_numpy() + starts, pa.int64()), pa.array(windows, pa.int64()), pa.array(within)],
-            ["doc_id", "text_hash", "key", "piece", "start", "windows", "within"],
+            [column.split()[0] for column in PIECES.split(", ")],
         )
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            places = batch.column(3) if batch.num_columns > 3 else None
-            for k, (doc_id, text_hash) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
-                data = batch.column(2)[k].as_py()
-                for place in places[k].as_py() if places else [{"start": 0, "windows": len(data) - min_bytes + 1}]:
-                    if place["windows"] > 0:
-                        own = data[place["start"] : place["start"] + place["windows"] + min_bytes - 1]
-                        held.append((doc_id, text_hash, place["start"], own))
-                        size += len(own)
-                    if size >= BLOCK_BYTES:
-                        yield block(held)
-                        held, size = [], 0
+            for k in range(batch.num_rows):
+                row = tuple(column[k].as_py() for column in batch.columns)
+                if len(row[3]) >= min_bytes:
+                    held.append(row)
+                    size += len(row[3])
+                if size >= BLOCK_BYTES:
+                    yield block(held)
+                    held, size = [], 0
         if held:
             yield block(held)
 
     return pieces
 
 
-def _texts(min_bytes: int):
+def _reader(min_bytes: int):
+    """Reads pieces from the texts that they were cut from."""
+    names = [column.split()[0] for column in TEXTS.split(", ")]
+    kinds = [pa.int64(), pa.binary(), pa.bool_(), *[pa.int64()] * 4, pa.binary()]
+
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [column.split()[0] for column in TEXTS.split(", ")]
         for batch in batches:
             for k in range(batch.num_rows):
-                doc_id, text_hash, data, places = (column[k].as_py() for column in batch.columns)
-                columns = [[x[name] for x in places] for name in ("key", "piece", "start", "windows")]
-                keys, own, starts, windows = columns
-                cuts = [data[a : a + n + min_bytes - 1] for a, n in zip(starts, windows)]
-                kinds = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-                rows = [keys, own, [doc_id] * len(own), [text_hash] * len(own), starts, windows, cuts]
+                doc_id, text_hash, base, data, own = (column[k].as_py() for column in batch.columns)
+                keys, hashes, crowded, starts, windows = zip(*(x.values() for x in own))
+                cuts = [data[a - base : a - base + n + min_bytes - 1] for a, n in zip(starts, windows)]
+                rows = [keys, hashes, crowded, [doc_id] * len(own), [text_hash] * len(own), starts, windows, cuts]
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(rows, kinds)], names)
 
     return pieces
 
 
-def _comparer(min_bytes: int):
-    """Compares the pieces of each key; rows are sorted by key and piece."""
+def _comparer(min_bytes: int, keep_first: bool):
+    """Finds the repeated windows among the pieces of each key; rows are sorted by key and piece."""
 
     def block(held: list[tuple]) -> pa.RecordBatch:
-        marks = repeats([x[2:] for x in held], min_bytes)
-        span = pa.list_(pa.struct([("first", pa.int64()), ("after", pa.int64())]))
+        rows, firsts, afters = [], [], []
+        for k, (earlier, later) in enumerate(repeats([x[3:] for x in held], min_bytes)):
+            marked = earlier if keep_first else earlier | later
+            edges = np.flatnonzero(np.diff(np.concatenate([[0], marked.astype(np.int8), [0]]))) + held[k][5]
+            rows += [k] * (len(edges) // 2)
+            firsts += edges[::2].tolist()
+            afters += edges[1::2].tolist()
+        own = ([held[k][c] for k in rows] for c in (3, 4))
         return pa.RecordBatch.from_arrays(
-            [pa.array([x[0] for x in held], pa.int64()), pa.array([x[1] for x in held], pa.binary()),
-             pa.array([_spans(earlier) for earlier, _ in marks], span),
-             pa.array([_spans(earlier | later) for earlier, later in marks], span)],
-            ["key", "piece", "again", "shared"],
+            [pa.array(x, pa.int64()) for x in (*own, firsts, afters)], ["doc_id", "text_hash", "first", "after"]
         )
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,7 +245,7 @@ def _comparer(min_bytes: int):
         for batch in batches:
             for k in range(batch.num_rows):
                 row = tuple(column[k].as_py() for column in batch.columns)
-                if held and row[:2] == held[-1][:2]:
+                if held and row[:2] == held[-1][:2]:  # a row of the table that repeats
                     continue
                 if size >= BLOCK_BYTES and row[0] != held[-1][0]:
                     yield block(held)
@@ -260,16 +258,12 @@ def _comparer(min_bytes: int):
     return compared
 
 
-def _with_places(documents: DataFrame, places: DataFrame, *columns: str) -> DataFrame:
-    """Documents that have any of the places, each with its own as ``places``."""
-    own = places.groupBy(*(F.col(c).alias(f"own_{c}") for c in DOCUMENT)).agg(
-        F.collect_list(F.struct(*columns)).alias("places")
-    )
-    return documents.join(own, _same_document(), "inner").select(*DOCUMENT, "data", "places")
-
-
-def _same_document():
-    return F.col("doc_id").eqNullSafe(F.col("own_doc_id")) & (F.col("text_hash") == F.col("own_text_hash"))
+def _beside(texts: DataFrame, found: DataFrame, how: str, *columns: str) -> DataFrame:
+    """Texts with all that was found in them, as an array ``found``."""
+    keys = [c for c in TEXT if c in found.columns]
+    own = found.groupBy(*(F.col(c).alias(f"own_{c}") for c in keys)).agg(F.collect_list(F.struct(*columns)).alias("found"))
+    same = [F.col(c).eqNullSafe(F.col(f"own_{c}")) for c in keys]
+    return texts.join(own, reduce(lambda a, b: a & b, same), how).select(*texts.columns, "found")
 
 
 def _widths(min_bytes: int) -> Iterator[int]:
@@ -281,68 +275,55 @@ def _widths(min_bytes: int) -> Iterator[int]:
     yield min_bytes
 
 
-def repeated_windows(documents: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame:
-    """Ranges of windows to remove: ``doc_id, text_hash, first, after``. ``documents`` has those and ``data``."""
-    found, pieces = [], documents.mapInArrow(_cutter(min_bytes, next(iter(_widths(min_bytes)))), PIECES)
+def repeated_windows(texts: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame:
+    """Ranges of windows to remove: ``doc_id, text_hash, first, after``. ``texts`` has ``doc_id, text_hash, base, data``."""
+    found = []
     for level, width in enumerate(_widths(min_bytes)):
-        if level:
-            pieces = _with_places(documents, crowded, "start", "windows").mapInArrow(_cutter(min_bytes, width), PIECES)
-        pieces = stored(pieces, f"pieces_{level}")
-        place = F.struct("doc_id", "text_hash", "start")
+        pieces = stored(texts.mapInArrow(_cutter(min_bytes, width), PIECES), f"pieces_{level}")
         different = stored(
-            pieces.groupBy("key", "piece", "windows", "within").agg(F.count("*").alias("copies"), F.min(place).alias("place")),
+            pieces.groupBy("key", "piece", "windows", "within").agg(
+                F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_hash", "start", "base")).alias("place")
+            ),
             f"different_pieces_{level}",
         )
-        groups = different.groupBy("key").agg(F.count("*").alias("count"), F.max("within").alias("within"))
-        sizes = stored(groups.where("count > 1 or within"), f"piece_groups_{level}")
-        last = width == min_bytes
-        groups = sizes if last else sizes.where(F.col("count") <= MOST)
-        compared = (
-            _with_places(
-                documents,
-                different.join(groups, "key", "left_semi").select("place.*", "key", "piece", "windows"),
-                "key", "piece", "start", "windows",
-            )
-            .mapInArrow(_texts(min_bytes), TEXTS)
-            .repartition("key").sortWithinPartitions("key", "piece")
-            .mapInArrow(_comparer(min_bytes), f"key long, piece binary, again {SPANS}, shared {SPANS}")
-            .where("size(shared) > 0")
+        # Every place of a piece with copies, or every one but the first.
+        copied = different.where("copies > 1").select("key", "piece", "place")
+        again = pieces.join(copied, ["key", "piece"])
+        if keep_first:
+            again = again.where(~F.struct("doc_id", "text_hash", "start", "base").eqNullSafe(F.col("place")))
+        found.append(again.select("doc_id", "text_hash", F.col("start").alias("first"), (F.col("start") + F.col("windows")).alias("after")))
+        groups = different.groupBy("key").agg(F.count("*").alias("size"), F.max("within").alias("repeating"))
+        crowded = F.lit(False) if width == min_bytes else F.col("size") > MOST
+        groups = stored(
+            groups.where("size > 1 or repeating").select("key", crowded.alias("crowded")), f"piece_groups_{level}"
         )
-        whole = F.array(F.struct(F.lit(0).cast("long").alias("first"), F.col("windows").alias("after")))
-        several = F.col("copies") > 1
-        verdicts = different.join(compared, ["key", "piece"], "left").where(several | F.col("shared").isNotNull()).select(
-            "key", "piece", "place", F.coalesce("again", F.array()).alias("again"),
-            F.when(several, whole).otherwise(F.col("shared")).alias("shared"),
-        )
-        hot = None if last else sizes.where(F.col("count") > MOST).select("key")
-        more = not last and not hot.isEmpty()
+        wanted = different.join(groups, "key").select("place.*", "key", "piece", "crowded", "windows")
+        read = _beside(texts, wanted, "inner", "key", "piece", "crowded", "start", "windows").mapInArrow(_reader(min_bytes), TEXTS)
+        more = not groups.where("crowded").isEmpty()
         if more:
-            crowded = pieces.join(hot, "key", "left_semi")
-            pieces, verdicts = pieces.join(hot, "key", "left_anti"), verdicts.join(hot, "key", "left_anti")
-        first = place.eqNullSafe(F.col("place"))
-        removed = F.when(first, F.col("again")).otherwise(whole) if keep_first else F.col("shared")
+            read = stored(read, f"piece_texts_{level}")
         found.append(
-            pieces.join(verdicts, ["key", "piece"])
-            .select(*DOCUMENT, "start", F.explode(removed).alias("own"))
-            .select(*DOCUMENT, (F.col("start") + F.col("own.first")).alias("first"),
-                    (F.col("start") + F.col("own.after")).alias("after"))
+            read.where("not crowded").repartition("key").sortWithinPartitions("key", "piece")
+            .mapInArrow(_comparer(min_bytes, keep_first), RANGES)
         )
         if not more:
             break
+        texts = read.where("crowded").select("doc_id", "text_hash", F.col("start").alias("base"), "data")
     return reduce(DataFrame.unionByName, found)
 
 
 def _remover(min_bytes: int):
+    """Takes ranges of windows out of texts."""
+    span = pa.list_(pa.struct([("first", pa.int64()), ("after", pa.int64())]))
+
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        span = pa.list_(pa.struct([("first", pa.int64()), ("after", pa.int64())]))
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
                 texts, spans = [], []
                 for k in range(part.num_rows):
-                    data, places = part.column(1)[k].as_py(), part.column(2)[k].as_py() or []
-                    own = []
-                    for place in sorted(places, key=lambda x: x["first"]):
+                    data, own = part.column(1)[k].as_py(), []
+                    for place in sorted(part.column(2)[k].as_py() or [], key=lambda x: x["first"]):
                         after = place["after"] + min_bytes - 1
                         if own and place["first"] <= own[-1]["after"]:
                             own[-1]["after"] = max(own[-1]["after"], after)
@@ -367,10 +348,8 @@ def without_repeats(documents: DataFrame, min_bytes: int = 400, keep_first: bool
     """
     rows = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("data")
-    ).select("doc_id", F.xxhash64("data").alias("text_hash"), "data")
-    places = repeated_windows(rows, min_bytes, keep_first).groupBy(*(F.col(c).alias(f"own_{c}") for c in DOCUMENT)).agg(
-        F.collect_list(F.struct("first", "after")).alias("places")
-    )
-    return rows.join(places, _same_document(), "left").select("doc_id", "data", "places").mapInArrow(
+    ).select("doc_id", F.xxhash64("data").alias("text_hash"), F.lit(0).cast("long").alias("base"), "data")
+    ranges = repeated_windows(rows, min_bytes, keep_first)
+    return _beside(rows.drop("base"), ranges, "left", "first", "after").select("doc_id", "data", "found").mapInArrow(
         _remover(min_bytes), f"doc_id long, kept binary, removed {SPANS}"
     )
