@@ -55,6 +55,9 @@ LEAST_HASHES = 4
 SHARE_WORDS = 50
 SENTENCES = 4  # of each document that take part in learning
 PENALTY = 1.0  # of a wrongly placed sentence
+HELD_CHARS = 8_000_000  # of the texts whose words are compared together, and the last text's
+HITS = 10_000  # words with a similarity whose features are held at a time, and the rest of their text's
+FITTED_ROWS = 1024  # that the driver spreads out at a time
 
 WORD = re.compile(r"[^\W\d_]{3,}")
 START = "^"  # no letter: what begins like a stem is closer to it than what ends like it
@@ -64,8 +67,7 @@ SPACED = re.compile(r"(?<!\S)(?:\w ){2,}\w(?!\S)")
 
 class Model(NamedTuple):
     landmarks: list[str]
-    projection: np.ndarray  # inverse square root of the landmarks' kernel matrix
-    weights: np.ndarray
+    weights: np.ndarray  # of a sentence's features
     bias: float
     slope: float
     offset: float
@@ -192,12 +194,24 @@ def similarities(words: list[str], landmarks: list[str]) -> tuple[np.ndarray, np
     return rows[np.searchsorted(owner, np.arange(len(words)))], whole
 
 
-def sentence_features(texts: Iterable[str], landmarks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the text and the features of each sentence that has any, in order of texts.
+def sentence_features(texts: Iterable[str], landmarks: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The number of the text and the features of each sentence that has any, in order of texts, some texts at a time.
 
     Features are the sentence's similarities, then how much of the whole text is words of each landmark's group, per
     :data:`SHARE_WORDS` words.
     """
+    held, size, number = [], 0, 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size >= HELD_CHARS:
+            yield from ((number + document, features) for document, features in _some_features(held, landmarks))
+            held, size, number = [], 0, number + len(held)
+    yield from ((number + document, features) for document, features in _some_features(held, landmarks))
+
+
+def _some_features(texts: list[str], landmarks: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """:func:`sentence_features` of texts that share one table of words."""
     vocabulary = Vocabulary()
     vocabulary.add_texts(texts, split_words)
     words, places = vocabulary.finish()
@@ -205,18 +219,29 @@ def sentence_features(texts: Iterable[str], landmarks: list[str]) -> tuple[np.nd
     row, table = similarities(words, landmarks)
     hits = np.flatnonzero((row > 0)[places])
     if not len(hits):
-        return np.zeros(0, np.int64), np.zeros((0, 2 * len(landmarks)), np.float32)
+        return
     ends = np.fromiter((word[-1] in ".!?" for word in words), bool, len(words))
     # Texts can hold millions of words: only words with a similarity get more than a small number each.
     text = np.searchsorted(np.cumsum(vocabulary.sizes), hits, "right")
     sentence = np.cumsum(ends[places], dtype=np.int32)[hits] - ends[places[hits]]
+    own = row[places[hits]]
+    lengths = np.array(vocabulary.sizes)
+    # Features take much room, so they are worked out for a few whole texts at a time.
+    begins = np.flatnonzero(np.r_[True, text[1:] != text[:-1]])
+    cuts = np.searchsorted(begins, np.arange(0, len(hits), HITS))
+    cuts = np.unique(np.r_[begins[cuts[cuts < len(begins)]], len(hits)])
+    for first, after in zip(cuts[:-1], cuts[1:]):
+        yield _features(text[first:after], sentence[first:after], table[own[first:after]], lengths)
+
+
+def _features(text: np.ndarray, sentence: np.ndarray, found: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Features of the sentences of some texts from the similarities ``found`` of their words."""
     starts = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (sentence[1:] != sentence[:-1])])
-    found = table[row[places[hits]]]
     best = np.maximum.reduceat(found, starts, axis=0)
     own, back = np.unique(text[starts], return_inverse=True)
     sums = np.add.reduceat(np.where(found >= SAME_GROUP, found, 0), np.searchsorted(text, own), axis=0)
     # A short text counts as a longer one: a single hit in it is no habit.
-    share = sums * (SHARE_WORDS / (np.array(vocabulary.sizes)[own] + SHARE_WORDS))[:, None].astype(np.float32)
+    share = sums * (SHARE_WORDS / (lengths[own] + SHARE_WORDS))[:, None].astype(np.float32)
     return text[starts], np.concatenate([best, share[back]], axis=1)
 
 
@@ -299,17 +324,48 @@ def find_landmarks(sample: DataFrame) -> list[str]:
         left = sample.where((F.col("toxic") == 0) | ~has_one)
 
 
-def fit_machine(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights and bias with the least squared hinge loss, by Newton's method."""
-    x = np.c_[features, np.ones(len(features))]
+class Rows(NamedTuple):
+    """Features of many sentences, without the zeros: the row, column and value of each."""
+
+    row: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
+    size: int
+
+    def margins(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, self.value * weights[self.column], self.size)
+
+    def sums(self, chosen: np.ndarray, y: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """``X'X`` and ``X'y`` over the chosen rows, each with a 1 at its end; few rows are spread out at a time."""
+        matrix, vector = np.zeros((width + 1, width + 1)), np.zeros(width + 1)
+        matrix[-1, -1], vector[-1] = chosen.sum(), y[chosen].sum()
+        filled = np.unique(self.row[chosen[self.row]])
+        for start in range(0, len(filled), FITTED_ROWS):
+            rows = filled[start : start + FITTED_ROWS]
+            first, after = np.searchsorted(self.row, rows[0]), np.searchsorted(self.row, rows[-1], "right")
+            here = np.arange(first, after)[chosen[self.row[first:after]]]
+            x = np.zeros((len(rows), width))
+            x[np.searchsorted(rows, self.row[here]), self.column[here]] = self.value[here]
+            matrix[:-1, :-1] += x.T @ x
+            matrix[:-1, -1] += x.sum(0)
+            vector[:-1] += x.T @ y[rows]
+        matrix[-1, :-1] = matrix[:-1, -1]
+        return matrix, vector
+
+
+def fit_machine(features: Rows, chosen: np.ndarray, labels: np.ndarray, ridge: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and bias with the least squared hinge loss over the chosen rows, by Newton's method.
+
+    ``ridge`` is the kernel matrix of the landmarks: it measures the weights in the kernel's space.
+    """
+    width = len(ridge)
     y = np.where(labels > 0, 1.0, -1.0)
-    ridge = np.diag(np.r_[np.ones(features.shape[1]), 1e-6])
-    w = np.zeros(x.shape[1])
+    size = np.zeros((width + 1, width + 1))
+    size[:-1, :-1], size[-1, -1] = ridge, 1e-6
+    w = np.zeros(width + 1)
     for _ in range(30):
-        active = y * (x @ w) < 1
-        new = np.linalg.solve(
-            ridge + 2 * PENALTY * x[active].T @ x[active], 2 * PENALTY * x[active].T @ y[active]
-        )
+        matrix, vector = features.sums(chosen & (y * (features.margins(w) + w[-1]) < 1), y, width)
+        new = np.linalg.solve(size + 2 * PENALTY * matrix, 2 * PENALTY * vector)
         if np.allclose(new, w, atol=1e-8):
             break
         w = new
@@ -371,43 +427,64 @@ def learn(documents: DataFrame, labels: DataFrame) -> Model | None:
     if not landmarks:
         return None
 
+    def rows_of(batch: pa.RecordBatch, rows: np.ndarray, features: np.ndarray) -> pa.RecordBatch:
+        sentence, column = np.nonzero(features)
+        ends = pa.array(np.searchsorted(sentence, np.arange(len(rows) + 1)), pa.int32())
+        lists = [
+            pa.ListArray.from_arrays(ends, x)
+            for x in (pa.array(column, pa.int32()), pa.array(features[sentence, column], pa.float32()))
+        ]
+        own = [batch.column(k).take(pa.array(rows)) for k in (0, 2)]
+        return pa.RecordBatch.from_arrays([*own, *lists], ["doc_id", "toxic", "columns", "values"])
+
     def worst(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            document, features = sentence_features((text.as_py() for text in batch.column(1)), landmarks)
-            order = np.lexsort((-features.sum(1), document))
-            first = np.searchsorted(document[order], document[order])
-            order = order[np.arange(len(order)) - first < SENTENCES]
-            none = np.setdiff1d(np.arange(batch.num_rows), document)  # without any similar word
-            rows = pa.array(np.r_[document[order], none].astype(np.int64))
-            values = pa.array([*features[order].tolist(), *([[]] * len(none))], pa.list_(pa.float32()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(rows), batch.column(2).take(rows), values], ["doc_id", "toxic", "features"]
-            )
-
-    found = sample.select("doc_id", "text", F.col("toxic").cast("int")).mapInArrow(worst, "doc_id long, toxic int, features array<float>").toPandas()
-    x = np.array([row if len(row) else np.zeros(2 * len(landmarks)) for row in found["features"]], np.float64)
-    found = found.assign(document=found["doc_id"].factorize()[0])
-    document, y = found["document"].to_numpy(), found["toxic"].to_numpy()
+            none = np.ones(batch.num_rows, bool)  # without any similar word
+            for document, features in sentence_features((text.as_py() for text in batch.column(1)), landmarks):
+                order = np.lexsort((-features.sum(1), document))
+                first = np.searchsorted(document[order], document[order])
+                order = order[np.arange(len(order)) - first < SENTENCES]
+                none[document] = False
+                yield rows_of(batch, document[order], features[order])
+            rest = np.flatnonzero(none)
+            yield rows_of(batch, rest, np.zeros((len(rest), 1)))
+
+    # At most SENTENCES for each row of the sample, and only their few features that are not 0.
+    found = (
+        sample.select("doc_id", "text", F.col("toxic").cast("int"))
+        .mapInArrow(worst, "doc_id long, toxic int, columns array<int>, values array<float>")
+        .toArrow()
+        .combine_chunks()
+    )
+    y = found.column("toxic").to_numpy()
     if len(set(y.tolist())) < 2:
         return None
+    document = np.unique(found.column("doc_id").to_numpy(), return_inverse=True)[1]
+    columns, values = (found.column(name).combine_chunks() for name in ("columns", "values"))
+    row = np.repeat(np.arange(len(y)), columns.value_lengths().to_numpy())
+    x = Rows(row, columns.flatten().to_numpy(), values.flatten().to_numpy().astype(np.float64), len(y))
     marks = _stem_codes(landmarks)
     pairs = np.indices((len(landmarks), len(landmarks))).reshape(2, -1)
-    matrix = kernel(marks[pairs[0]], marks[pairs[1]]).reshape(len(landmarks), -1).astype(np.float64)
+    matrix = _kernels(marks, marks, *pairs).reshape(len(landmarks), -1).astype(np.float64)
     norm = np.sqrt(np.diag(matrix))
     values, vectors = np.linalg.eigh(matrix / norm[:, None] / norm[None, :])
-    projection = vectors @ np.diag(1 / np.sqrt(np.maximum(values, 1e-2))) @ vectors.T
-    projection = np.kron(np.eye(2), projection)  # for a sentence and for its whole text
-    mapped = x @ projection
-    margins = x.sum(1)
-    for _ in range(4):  # the sentence that stands for a document depends on the machine, and the other way round
+    # For a sentence and for its whole text; the least directions are held up, as they are mostly noise.
+    ridge = np.kron(np.eye(2), (vectors * np.maximum(values, 1e-2)) @ vectors.T)
+
+    def one_each() -> np.ndarray:
+        """The sentence that looks most toxic of each document."""
         order = np.lexsort((-margins, document))
-        worst_of = order[np.r_[True, np.diff(document[order]) > 0]]
-        weights, bias = fit_machine(mapped[worst_of], y[worst_of])
-        margins = mapped @ weights + bias
-    order = np.lexsort((-margins, document))
-    worst_of = order[np.r_[True, np.diff(document[order]) > 0]]
-    slope, offset = fit_sigmoid(np.maximum(margins[worst_of], bias), y[worst_of])
-    return Model(landmarks, projection, weights, bias, slope, offset)
+        chosen = np.zeros(len(y), bool)
+        chosen[order[np.r_[True, np.diff(document[order]) > 0]]] = True
+        return chosen
+
+    margins = x.margins(np.ones(len(ridge)))
+    for _ in range(4):  # the sentence that stands for a document depends on the machine, and the other way round
+        weights, bias = fit_machine(x, one_each(), y, ridge)
+        margins = x.margins(weights) + bias
+    chosen = one_each()
+    slope, offset = fit_sigmoid(np.maximum(margins[chosen], bias), y[chosen])
+    return Model(landmarks, weights, bias, slope, offset)
 
 
 def score(documents: DataFrame, model: Model | None) -> DataFrame:
@@ -417,9 +494,9 @@ def score(documents: DataFrame, model: Model | None) -> DataFrame:
 
     @F.arrow_udf(DoubleType())
     def worst_sentence(text: pa.Array) -> pa.Array:
-        document, features = sentence_features((one.as_py() for one in text), model.landmarks)
         margins = np.full(len(text), model.bias)
-        np.maximum.at(margins, document, features @ model.projection @ model.weights + model.bias)
+        for document, features in sentence_features((one.as_py() for one in text), model.landmarks):
+            np.maximum.at(margins, document, features @ model.weights + model.bias)
         return pa.array(1 / (1 + np.exp(-np.clip(model.slope * margins + model.offset, -30, 30))))
 
     return documents.withColumn("score", worst_sentence(F.coalesce("text", F.lit(""))))
