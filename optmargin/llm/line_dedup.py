@@ -1,76 +1,137 @@
 """Removing passages that repeat across documents, by content-defined chunks of lines.
 
 Each document is cut into chunks of lines. Where to cut follows from the lines
-alone: after a line if a rolling hash over it and the line before it hits, and
-on both sides of a long line. So a passage is cut in the same way wherever it
-stands, and lines added before it shift nothing.
+alone: of every :data:`WINDOW` places in a row, after the one where a rolling
+hash over a line and the line before it is least, and on both sides of a long
+line. So a passage is cut in the same way wherever it stands, and lines added
+before it shift nothing.
 
 Chunks that stand in several documents are found by hash and then compared
-byte by byte. The document with the smallest ``doc_id`` keeps a chunk, the
-others lose it, provided that it is part of a run of such chunks with at least
-:data:`RUN_WORDS` words. Shorter repeats, such as headings and license lines,
-stay.
+byte by byte. A passage seldom begins and ends where a chunk does, so from each
+shared chunk on it is followed line by line, up and down, as long as an earlier
+document goes on in the same way. The document with the smallest ``doc_id``
+keeps a passage, the others lose it if it has at least :data:`RUN_WORDS` words.
+Shorter repeats, such as headings and license lines, stay.
+
+A passage is found if it has a line of :data:`LONG_LINE_CHARS` characters or
+seven lines. Fifty words in fewer and shorter lines would need words of two or
+three letters throughout.
 
 Defined results: a null text stays null; a text that was repeated whole becomes
 empty; repeats within one document, and rows with the same ``doc_id``, count as
-one document and keep their lines; a null ``doc_id`` keeps all lines. All
-columns of the input are kept.
+one document and keep their lines; a null ``doc_id`` keeps all lines; an empty
+table gives an empty one. All columns of the input are kept, but for columns
+named ``removed_lines`` or ``removed_words``, which the new ones replace.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from optmargin.llm.mixing import word_count
+from optmargin.llm.tables import stored
+
+RUN_WORDS = 50
+LONG_LINE_CHARS = 30  # a line that is a chunk of its own
+WINDOW = 3  # places between lines of which at least one is a cut, so the most lines of a chunk
+REACH = WINDOW + 1  # lines that a passage can have beyond its first and last whole chunk
 
-# For passages of 50 words: at either end a passage can lose short lines that share a chunk with their neighbours.
-RUN_WORDS = 40
-LONG_LINE_CHARS = 40  # a line that is a chunk of its own
-CUT_ONE_IN = 3  # of the places between short lines, on average
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def line_chunks(text: Column) -> Column:
-    """Chunks of a text in order, as an array of first and last line number and the chunk's text."""
-    lines = F.split(text, "\n", -1)
+    """Chunks of a text in order, as an array of structs.
+
+    Each has its ``first`` and ``last`` line number and its text, ``chunk``. The
+    arrays ``above`` and ``below`` have a hash of the next line outside, of the
+    next two, and so on, up to :data:`REACH` lines or the next long line.
+    """
 
     def with_lines(lines: Column) -> Column:
         size = F.size(lines)
-
-        def line(number: Column) -> Column:
-            return F.get(lines, number)
+        numbers = F.sequence(F.lit(0), size - 1)
 
         def long(number: Column) -> Column:
-            return F.length(line(number)) >= LONG_LINE_CHARS
+            return F.length(F.get(lines, number)) >= LONG_LINE_CHARS
 
-        def cut_after(number: Column) -> Column:
-            rolling = F.xxhash64(F.when(~long(number - 1), line(number - 1)), line(number))
-            return (
-                (number == size - 1) | long(number) | long(number + 1) | (F.pmod(rolling, F.lit(CUT_ONE_IN)) == 0)
+        def rolling(number: Column) -> Column:
+            return F.when(~long(number), F.xxhash64(F.get(lines, number - 1), F.get(lines, number)))
+
+        def last_lines(places: Column) -> Column:
+            least = F.transform(
+                F.sequence(F.lit(0), F.greatest(size - WINDOW, F.lit(0))),
+                lambda start: F.array_min(F.slice(places, start + 1, WINDOW))["number"],
+            )
+            fixed = F.filter(numbers, lambda n: (n == size - 1) | long(n) | F.coalesce(long(n + 1), F.lit(False)))
+            return F.sort_array(F.array_distinct(F.concat(least, fixed)))
+
+        def outside(next_line: Column, lines_left: Column, first_of: Callable[[Column], Column]) -> Column:
+            """Hashes of 1, 2, ... short lines from a chunk's edge on; ``first_of`` gives the first of so many."""
+            counts = F.sequence(F.lit(1), F.least(lines_left, F.lit(REACH)))
+            short = F.filter(
+                counts,
+                lambda n: ~F.exists(F.slice(lines, first_of(n) + 1, n), lambda x: F.length(x) >= LONG_LINE_CHARS),
+            )
+            hashes = F.transform(short, lambda n: F.xxhash64(F.slice(lines, first_of(n) + 1, n)))
+            return F.when((lines_left > 0) & ~long(next_line), hashes)
+
+        def chunk(first: Column, last: Column) -> Column:
+            return F.struct(
+                first.alias("first"),
+                last.alias("last"),
+                F.array_join(F.slice(lines, first + 1, last - first + 1), "\n").alias("chunk"),
+                outside(first - 1, first, lambda n: first - n).alias("above"),
+                outside(last + 1, size - 1 - last, lambda n: last + 1).alias("below"),
             )
 
-        last = F.filter(F.sequence(F.lit(0), size - 1), cut_after)
+        def between(last: Column) -> Column:
+            return F.transform(last, lambda end, k: chunk(F.coalesce(F.get(last, k - 1) + 1, F.lit(0)), end))
+
+        places = F.transform(numbers, lambda n: F.struct(rolling(n).alias("hash"), n.alias("number")))
+        return _with(_with(places, last_lines), between)
+
+    return _with(F.split(text, "\n", -1), with_lines)
+
+
+def _lines_beyond(shared: DataFrame) -> DataFrame:
+    """Lines next to shared chunks that an earlier document has there too: ``doc_id, text_hash, first, last``.
+
+    Only occurrences of one chunk are compared with each other, so 64 bits tell their next lines apart.
+    """
+
+    def keyed(hashes: str, side: int, line: Callable[[Column], Column]) -> Column:
         return F.transform(
-            F.arrays_zip(F.concat(F.array(F.lit(-1)), F.slice(last, 1, F.size(last) - 1)).alias("a"), last.alias("b")),
-            lambda cut: F.struct(
-                (cut["a"] + 1).alias("first"),
-                cut["b"].alias("last"),
-                F.array_join(F.slice(lines, cut["a"] + 2, cut["b"] - cut["a"]), "\n").alias("chunk"),
-            ),
+            F.coalesce(hashes, F.array().cast("array<bigint>")),
+            lambda x, k: F.struct(line(k).alias("line"), F.xxhash64("hash", F.lit(side), x).alias("key")),
         )
 
-    # One element that the function is applied to: the text is split once.
-    return F.flatten(F.transform(F.array(lines), with_lines))
+    above = keyed("above", 0, lambda k: F.col("first") - 1 - k)
+    below = keyed("below", 1, lambda k: F.col("last") + 1 + k)
+    lines = shared.select("doc_id", "text_hash", F.explode(F.concat(above, below)).alias("x")).select(
+        "doc_id", "text_hash", "x.*"
+    )
+    earliest = lines.groupBy("key").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("latest"))
+    return (
+        lines.join(earliest.where("owner < latest"), "key")
+        .where("doc_id > owner")
+        .select("doc_id", "text_hash", F.col("line").alias("first"), F.col("line").alias("last"))
+    )
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
-    """Lines that each document loses: ``doc_id, text_hash, runs``, a run being a first and last line number."""
+    """Lines that each document shares with earlier ones: ``doc_id, text_hash, runs``, a run being a first and last line number."""
     chunks = (
         documents.where("doc_id is not null and text is not null")
         .select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(line_chunks(F.col("text"))).alias("c"))
         .select("doc_id", "text_hash", "c.*", F.xxhash64("c.chunk").alias("hash"))
     )
-    shared = (
+    several = (
         chunks.groupBy("hash")
         .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("latest"))
         .where("owner < latest")
@@ -79,17 +140,18 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     # Equal bytes: the least and the greatest text with a hash are the same.
     same = (
         chunks.select("hash", "chunk")
-        .join(shared, "hash")
+        .join(several, "hash")
         .groupBy("hash", "owner")
         .agg(F.min("chunk").alias("least"), F.max("chunk").alias("greatest"))
         .where("least = greatest")
         .select("hash", "owner")
     )
+    shared = stored(chunks.drop("chunk").join(same, "hash"), "shared_chunks")
     document = Window.partitionBy("doc_id", "text_hash")
     return (
-        chunks.select("doc_id", "text_hash", "first", "last", "hash")
-        .join(same, "hash")
-        .where("doc_id > owner")
+        shared.where("doc_id > owner")
+        .select("doc_id", "text_hash", "first", "last")
+        .unionByName(_lines_beyond(shared))
         .withColumn("before", F.max("last").over(document.orderBy("first").rangeBetween(Window.unboundedPreceding, -1)))
         .withColumn("starts", F.when(F.col("first") > F.coalesce("before", F.lit(-2)) + 1, F.col("first")))
         .withColumn("run", F.max("starts").over(document.orderBy("first")))
@@ -136,7 +198,8 @@ def without_repeats(documents: DataFrame) -> DataFrame:
         )
         .withColumn("bounds", bounds)
     )
-    columns = [F.col("document")[name].alias(name) for name in documents.columns if name != "text"]
+    new = ("text", "removed_lines", "removed_words")
+    columns = [F.col("document")[name].alias(name) for name in documents.columns if name not in new]
     return found.select(
         *columns,
         F.when(F.size("runs") > 0, F.array_join(kept, "\n")).otherwise(F.col("document.text")).alias("text"),

@@ -68,3 +68,51 @@ def test_repeated_passages_stay_only_where_they_came_first(spark):
     found = {r.doc_id: r.text for r in result.collect()}
     assert found == dict(texts) | {2: "c\nd\ne\n", 3: "", 8: "z"}
     assert {"name", "hash", "removed_lines", "removed_words"} <= set(result.columns)
+
+
+def shared_lines(texts: dict[int, list[str]], least_words: int) -> dict[int, set[int]]:
+    """Numbers of the lines of each text in blocks of lines that an earlier text has too, by comparing all pairs."""
+    found = {k: set() for k in texts}
+    for k, own in texts.items():
+        for other in (texts[j] for j in texts if j < k):
+            for i in range(len(own)):
+                for j in range(len(other)):
+                    if own[i] != other[j] or (i and j and own[i - 1] == other[j - 1]):
+                        continue
+                    n = 0
+                    while i + n < len(own) and j + n < len(other) and own[i + n] == other[j + n]:
+                        n += 1
+                    if sum(len(line.split()) for line in own[i : i + n]) >= least_words:
+                        found[k] |= set(range(i, i + n))
+    return found
+
+
+def test_whole_passages_go_whatever_their_lines_are_like(spark):
+    draw = random.Random(5)
+
+    def lines(count, words):
+        return [" ".join(f"{draw.choice('abcdefgh')}{draw.randrange(999)}" for _ in range(draw.choice(words))) for _ in range(count)]
+
+    texts = {}
+    for k in range(0, 400, 2):
+        # Lines of 3 to 5 words, of 12 to 20, or both; about every second passage has 50 words or more.
+        words = draw.choice([(3, 4, 5), (12, 20), (1, 4, 15), (5,)])
+        passage = lines(draw.randrange(4, 22), words)
+        for copy in (k, k + 1):
+            texts[copy] = lines(draw.randrange(6), words) + passage + lines(draw.randrange(6), (3, 4, 5, 14))
+    expected = shared_lines(texts, line_dedup.RUN_WORDS)
+    assert 60 < sum(map(bool, expected.values())) < 180
+    rows = frame(spark, [(k, "\n".join(own)) for k, own in texts.items()])
+    found = {r.doc_id: r for r in line_dedup.without_repeats(rows).collect()}
+    for k, own in texts.items():
+        assert found[k].text == "\n".join(line for i, line in enumerate(own) if i not in expected[k])
+        assert found[k].removed_lines == len(expected[k])
+
+
+def test_passages_of_an_empty_table_a_long_text_and_clashing_columns(spark):
+    assert line_dedup.without_repeats(frame(spark, [])).count() == 0
+    long = "\n".join(f"l{k}" for k in range(60_000))
+    rows = frame(spark, [(1, long), (2, f"new\n{long}\nend"), (2, None)]).selectExpr("*", "'x' removed_lines", "1 document")
+    found = {(r.doc_id, r.text and r.text[:8]): r for r in line_dedup.without_repeats(rows).collect()}
+    assert found[2, "new\nend"].removed_lines == 60_000 and found[2, "new\nend"].document == 1
+    assert found[1, long[:8]].text == long and found[2, None].removed_lines == 0
