@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from optmargin.llm.components import components
-from optmargin.llm.tables import stored, texts
+from optmargin.llm.tables import stored, texts, tidy
 
 SEED = 42
 HASHES = 65_536  # shingles whose bits are counted at a time
@@ -69,7 +69,7 @@ def fingerprints(documents: DataFrame, words_per_shingle: int = 3) -> DataFrame:
             column = pa.array(np.array(found, np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), column], ["doc_id", "fingerprint"])
 
-    return texts(documents).mapInArrow(run, "doc_id long, fingerprint long")
+    return texts(documents).mapInArrow(tidy(run), "doc_id long, fingerprint long")
 
 
 def _syndrome(words: np.ndarray, length: int, generator: int) -> np.ndarray:
@@ -198,10 +198,10 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
     return (
         prints.select("fingerprint")
         .distinct()
-        .mapInArrow(copy, "anchor long, fingerprint long")
+        .mapInArrow(tidy(copy), "anchor long, fingerprint long")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(compare, "a long, b long")
+        .mapInArrow(tidy(compare), "a long, b long")
     )
 
 
