@@ -112,7 +112,7 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float =
     )
     return (
         sampled(rows, weights, total)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"), F.lit(1))))
         .where("copies > 0")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
         .select("document.*")
     )
