@@ -30,11 +30,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from optmargin.llm.tables import texts
+from optmargin.llm.tables import give_memory_back, texts, tidy
 from optmargin.llm.word_blocks import blocks_of, pack, pack_words, unpack, unpack_words
 
 OUTPUT_ROWS = 500  # documents that are decoded at a time
-BUCKETS = 1024  # groups that the distinct words of each block are dealt into
+BUCKETS = 1024  # groups that the distinct words of each block are dealt into; more tasks share a group by block
 KNOWN_WORDS = 100_000  # encoded words that a task remembers at a time
 OUTPUT_WORDS = 500_000  # words of the documents that are put together at a time
 # The characters with the Unicode property White_Space, by which the tokenizer splits.
@@ -125,12 +125,13 @@ def encode(documents: DataFrame, vocabulary: str) -> DataFrame:
 
     rows = texts(documents)
     blocks = rows.mapInArrow(
-        partial(number, of_words=False),
+        tidy(partial(number, of_words=False)),
         "block long, doc_ids array<long>, sizes binary, places binary, buckets binary",
     )
+    shares = -(-int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")) // BUCKETS)
     words = (
-        rows.mapInArrow(partial(number, of_words=True), "block long, bucket int, words binary")
-        .repartition("bucket")
+        rows.mapInArrow(tidy(partial(number, of_words=True)), "block long, bucket int, words binary")
+        .repartition(F.col("bucket"), F.pmod("block", F.lit(shares)))
         .sortWithinPartitions("bucket")
     )
 
@@ -153,9 +154,10 @@ def encode(documents: DataFrame, vocabulary: str) -> DataFrame:
                 ["block", "bucket", "ids", "counts"],
             )
 
-    coded = words.mapInArrow(encode_words, "block long, bucket int, ids binary, counts binary")
+    coded = words.mapInArrow(tidy(encode_words), "block long, bucket int, ids binary, counts binary")
 
     def place(block: pa.Table, coded: pa.Table) -> pa.Table:
+        give_memory_back()  # what the block before took
         (row,) = block.to_pylist()
         places, sizes = unpack(row["places"], np.int32), unpack(row["sizes"], np.int64)
         order = np.argsort(unpack(row["buckets"], np.uint16), kind="stable")
@@ -233,7 +235,7 @@ def decoder(vocabulary: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
         for start in range(0, batch.num_rows, OUTPUT_ROWS):
             yield batch.slice(start, OUTPUT_ROWS)
 
-    return join
+    return tidy(join)
 
 
 def decode(tokens: DataFrame, vocabulary: str) -> DataFrame:
