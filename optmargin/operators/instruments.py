@@ -100,14 +100,16 @@ def assign_instrument_ids(instruments: DataFrame) -> DataFrame:
     large share of all series is sorted by many tasks. Ranks are then shifted by
     the number of rows in all earlier groups: those of the same product, and
     those of earlier products. Only the counts per product, at most one for each
-    row of the product map, meet in one task.
+    row of the product map, meet in one task. A group's highest rank is its count:
+    counts then start from the rows as dealt for ranking, which Spark reuses, so
+    the rows are read and dealt once.
     """
     order = [F.col(c).asc_nulls_first() for c in ID_ORDER]
     group = ["product", "call_put", "expiry"]
     ranked = instruments.withColumn("_rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order[3:])))
-    counts = instruments.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    counts = ranked.groupBy(*group).agg(F.max("_rank").alias("_n"))
     in_product = F.sum("_n").over(Window.partitionBy("product").orderBy(*order[1:3])) - F.col("_n")
-    products = instruments.groupBy("product").agg(F.count(F.lit(1)).alias("_n"))
+    products = counts.groupBy("product").agg(F.sum("_n").alias("_n"))
     before = F.sum("_n").over(Window.orderBy(order[0])) - F.col("_n")
     offsets = (
         counts.select(*group, in_product.alias("_in_product"))

@@ -127,3 +127,17 @@ def test_instrument_ids_follow_the_sort_order(spark):
     assert [row.instrument_id for row in found] == list(range(len(rows)))
     expected = sorted(rows, key=lambda r: (r[0], r[1], r[2] or dt.date.min, *r[3:]))
     assert [row.isin for row in found] == [row[4] for row in expected]
+
+
+def test_numbering_deals_rows_out_once(spark, tmp_path):
+    path = str(tmp_path / "series")
+    spark.range(40).selectExpr(
+        "concat('P', id % 3) product", "if(id % 2 = 0, 'C', null) call_put", "date'2026-01-16' expiry",
+        "double(id % 5) strike", "concat('X', id) isin", "'U' underlying", "'E' exchange", "'EUR' currency",
+        "100.0D lot_size", "int(id) line_no",
+    ).write.parquet(path)
+    # Series have a product once they are joined with the product map.
+    numbered = assign_instrument_ids(spark.read.parquet(path).where("product is not null"))
+    assert sorted(r.instrument_id for r in numbered.collect()) == list(range(40))
+    plan = numbered._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet") == 1
