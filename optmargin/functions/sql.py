@@ -29,7 +29,7 @@ def sql_function_statements() -> list[str]:
     )
     cdf = (
         "CREATE OR REPLACE TEMPORARY FUNCTION norm_cdf(x DOUBLE) RETURNS DOUBLE RETURN "
-        "CASE WHEN isnan(x) THEN NULL WHEN x < 0e0 THEN norm_tail(-x) ELSE 1e0 - norm_tail(x) END"
+        "CASE WHEN isnan(x) THEN NULL WHEN x < 0e0 THEN norm_tail(abs(x)) ELSE 1e0 - norm_tail(abs(x)) END"
     )
     bs_core = (
         "CREATE OR REPLACE TEMPORARY FUNCTION bs_from_d(S DOUBLE, disc DOUBLE, d1 DOUBLE, d2 DOUBLE, "
@@ -37,6 +37,9 @@ def sql_function_statements() -> list[str]:
         "CASE WHEN put THEN disc * norm_cdf(-d2) - S * norm_cdf(-d1) "
         "ELSE S * norm_cdf(d1) - disc * norm_cdf(d2) END"
     )
+    # Spark evaluates a nested function's arguments for every row, whichever branch of the
+    # CASE it stands in, so no divisor may be zero.
+    d1 = "(ln(S / nullif(K, 0e0)) + (r + v * v / 2e0) * t) / nullif(v * sqrt(t), 0e0)"
     bs = (
         "CREATE OR REPLACE TEMPORARY FUNCTION blackscholes_udf(S DOUBLE, K DOUBLE, r DOUBLE, "
         "v DOUBLE, t DOUBLE, CP STRING) RETURNS DOUBLE RETURN "
@@ -46,8 +49,7 @@ def sql_function_statements() -> list[str]:
         "WHEN v * sqrt(t) = 0e0 THEN CASE WHEN coalesce(CP = 'P', false) "
         "THEN greatest(K * exp(-r * t) - S, 0e0) ELSE greatest(S - K * exp(-r * t), 0e0) END "
         "ELSE bs_from_d(S, K * exp(-r * t), "
-        "(ln(S / K) + (r + v * v / 2e0) * t) / (v * sqrt(t)), "
-        "(ln(S / K) + (r + v * v / 2e0) * t) / (v * sqrt(t)) - v * sqrt(t), "
+        f"{d1}, {d1} - v * sqrt(t), "
         "coalesce(CP = 'P', false)) END"
     )
     position = (

@@ -108,3 +108,16 @@ def test_sql_functions(spark):
     assert row.p == pytest.approx(5.5735260223, abs=1e-9)
     assert row.i == pytest.approx(2.0)
     assert row.pc == 150.0 and row.l == "CPTY 0042" and row.r == -0.12
+
+
+def test_sql_functions_over_rows_without_time_or_spread(spark):
+    register_sql_functions(spark)
+    rows = [(12.0, 10.0, 0.3, 0.0, "C"), (12.0, 10.0, 0.0, 1.0, "P"), (12.0, 0.0, 0.3, 1.0, "C"), (100.0, 100.0, 0.2, 1.0, "C")]
+    table = spark.createDataFrame(rows, "s double, k double, v double, t double, cp string").repartition(2)
+    table.createOrReplaceTempView("edge_options")
+    got = spark.sql(
+        "SELECT s, k, v, t, blackscholes_udf(s, k, 0e0, v, t, cp) AS value FROM edge_options"
+    ).collect()
+    values = {(r.k, r.v, r.t): r.value for r in got}
+    assert values[10.0, 0.3, 0.0] == 2.0 and values[10.0, 0.0, 1.0] == 0.0 and values[0.0, 0.3, 1.0] is None
+    assert math.isclose(values[100.0, 0.2, 1.0], python_bs(100.0, 100.0, 0.0, 0.2, 1.0, "C"), rel_tol=1e-12)
