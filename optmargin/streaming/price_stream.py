@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from optmargin.streaming.deal_streams import append_batch, latest_batch
+from optmargin.streaming.deal_streams import append_batch
 from optmargin.sources.quotes import closing_prices, read_raw_quotes
 from optmargin.sources.tables import table_path
 from optmargin.streaming.sources import QUOTE_LINES_SCHEMA, read_stream, stream_dir
@@ -19,10 +19,10 @@ def stream_price_ingest(
 
     Parsing and drop rules are those of the batch job. The per-(equity, date)
     choice (lowest line number wins, repeated deliveries merge) is keyed
-    streaming state; the price table, bounded by equities x trading days, is
-    appended from that state after each batch as the batch's version,
-    partitioned by equity. Readers take the newest version, so a replayed
-    batch changes nothing and no stored file is deleted.
+    streaming state. Each batch appends the prices that it touched, partitioned
+    by equity and clustered so that an equity gets one file. Readers take each
+    price from its newest batch, so a replayed batch changes nothing and no
+    stored file is deleted.
     """
     src = source or table_path(data_dir, "quote_lines")
     base = stream_dir(spark, "stream_price_ingest", src, out)
@@ -33,12 +33,13 @@ def stream_price_ingest(
     )
 
     def write_prices(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, f"{base}/prices", batch_id, "equity")
+        append_batch(batch.repartition("equity"), f"{base}/prices", batch_id, "equity")
 
     query = (
-        best.writeStream.outputMode("complete").foreachBatch(write_prices)
+        best.writeStream.outputMode("update").foreachBatch(write_prices)
         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start()
     )
     query.awaitTermination()
     schema = "date date, price double, batch_id long, equity string"
-    return latest_batch(spark, f"{base}/prices", ["equity", "date"], schema).select("equity", "date", "price")
+    stored = spark.read.schema(schema).parquet(f"{base}/prices")
+    return stored.groupBy("equity", "date").agg(F.max_by("price", "batch_id").alias("price"))

@@ -141,3 +141,23 @@ def test_stream_prices_equal_batch_prices(spark, sf0001, tmp_path_factory, tmp_p
     result = _run_in_two_steps(price_stream.stream_price_ingest, spark, sf0001, parts, tmp_path)
     expected = clean_prices(spark.read.parquet(table_path(sf0001, "quote_lines")))
     assert_same_rows(result.collect(), expected.select(*result.columns).collect())
+
+
+def test_stream_prices_write_one_file_per_changed_equity(spark, tmp_path):
+    # Made-up quote files of six equities; the second delivery has one of them only.
+    def deliver(name, equities):
+        rows = [
+            (f"{equity}-2025-01-02-2025-12-30.csv", day, f"2025-06-{day:02d};1;1;1;1;1;{day}.5;1;1;1;1;")
+            for equity in equities for day in range(10, 20)
+        ]
+        frame = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+        frame.coalesce(1).write.parquet(str(tmp_path / name))
+        _feed([str(tmp_path / name)], str(tmp_path / "source"))
+        return price_stream.stream_price_ingest(spark, "", out=str(tmp_path / "out"), source=str(tmp_path / "source"))
+
+    assert deliver("first", "ABCDEF").count() == 60
+    assert deliver("second", "B").count() == 60
+    files = spark.read.parquet(str(tmp_path / "out" / "prices")).inputFiles()
+    assert sorted(f.split("/prices/")[1].rsplit("/", 1)[0] for f in files) == [
+        *(f"batch_id=0/equity={equity}" for equity in "ABCDEF"), "batch_id=1/equity=B"
+    ]
