@@ -35,21 +35,27 @@ BOOK_COLUMNS = tuple(c for c in DEAL_COLUMNS if c != "action")
 CANCEL = "CANCEL"
 
 
+def latest_versions(deals: DataFrame) -> DataFrame:
+    """The row with the highest version of every deal.
+
+    Re-sent rows are identical, so any copy of the top version will do. Rows are
+    dealt by ``deal_id`` before they are ranked: a task then sorts its share of
+    the deals, and not a whole scanned file, which is many times larger in memory.
+    """
+    latest_first = Window.partitionBy("deal_id").orderBy(F.col("version").desc())
+    ranked = deals.repartition("deal_id").withColumn("_rank", F.row_number().over(latest_first))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
+
+
 def current_deal_book(deals: DataFrame, columns: Optional[Sequence[str]] = None) -> DataFrame:
     """The live state of every deal: its highest version, unless that is a cancel.
 
-    Re-sent rows are identical, so any copy of the top version will do. Row
-    order and arrival time do not matter. One shuffle by ``deal_id``: the top
-    row per deal is a ``row_number() = 1`` filter, which Spark plans as a
-    per-group limit applied map-side before the exchange as well as after it,
-    so superseded versions and re-sent copies shrink before the shuffle.
+    Row order and arrival time do not matter. One shuffle by ``deal_id``.
     Columns a consumer does not select are pruned down to the scan; pass
     ``columns`` to state them explicitly.
     """
     carried = [c for c in (columns or BOOK_COLUMNS) if c not in ("deal_id", "version")]
-    latest_first = Window.partitionBy("deal_id").orderBy(F.col("version").desc())
-    ranked = deals.withColumn("_rank", F.row_number().over(latest_first))
-    live = ranked.where((F.col("_rank") == 1) & (F.col("action") != F.lit(CANCEL)))
+    live = latest_versions(deals).where(F.col("action") != F.lit(CANCEL))
     return live.select("deal_id", "version", *carried)
 
 
