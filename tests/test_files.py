@@ -86,3 +86,13 @@ def test_prices_keep_digit_equity_names(spark, scratch):
     back = files.read_prices(spark, path)
     assert dict(back.dtypes)["equity"] == "string"
     assert sorted(r.equity for r in back.collect()) == ["0123", "45"]
+
+
+def test_text_tables_are_dealt_over_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "FILE_ROWS", 10)
+    table = spark.range(25).select(F.col("id").cast("string").alias("product_id")).coalesce(1)
+    files.write_table(table, f"{scratch}/many")
+    files.write_table(table, f"{scratch}/one", single_file=True)
+    many, one = (files.read_vendor_codes(spark, f"{scratch}/{name}") for name in ("many", "one"))
+    assert (len(many.inputFiles()), len(one.inputFiles())) == (3, 1)
+    assert sorted(many.collect()) == sorted(one.collect()) == sorted(table.collect())
