@@ -141,3 +141,9 @@ def test_numbering_deals_rows_out_once(spark, tmp_path):
     assert sorted(r.instrument_id for r in numbered.collect()) == list(range(40))
     plan = numbered._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("FileScan parquet") == 1
+
+
+def test_book_sorts_no_rows_before_they_are_dealt_out(spark):
+    rows = spark.range(10).selectExpr("id as deal_id", "id % 3 as version", "'NEW' as action")
+    executed = current_deal_book(rows, ("deal_id",))._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in executed.split("Exchange")[0] and "Sort" not in executed.split("Exchange")[1]
