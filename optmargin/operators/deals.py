@@ -33,6 +33,8 @@ DEAL_COLUMNS = (
 )
 BOOK_COLUMNS = tuple(c for c in DEAL_COLUMNS if c != "action")
 CANCEL = "CANCEL"
+# As many as Spark deals out without sorting rows in memory first.
+DEAL_SHARES = 200
 
 
 def latest_versions(deals: DataFrame) -> DataFrame:
@@ -41,9 +43,13 @@ def latest_versions(deals: DataFrame) -> DataFrame:
     Re-sent rows are identical, so any copy of the top version will do. Rows are
     dealt by ``deal_id`` before they are ranked: a task then sorts its share of
     the deals, and not a whole scanned file, which is many times larger in memory.
+    There are at least ``DEAL_SHARES`` shares, whatever number the session sets for
+    its shuffles; Spark joins small ones up to its advisory size.
     """
     latest_first = Window.partitionBy("deal_id").orderBy(F.col("version").desc())
-    ranked = deals.repartition("deal_id").withColumn("_rank", F.row_number().over(latest_first))
+    shares = max(DEAL_SHARES, int(deals.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = deals.hint("rebalance", shares, "deal_id")
+    ranked = dealt.withColumn("_rank", F.row_number().over(latest_first))
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 

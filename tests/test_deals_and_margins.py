@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from optmargin.operators import margin
-from optmargin.operators.deals import current_deal_book, sample_deals
+from optmargin.operators.deals import DEAL_SHARES, current_deal_book, sample_deals
 from optmargin.operators.instruments import assign_instrument_ids
 from optmargin.plans import margining
 
@@ -147,3 +147,10 @@ def test_book_sorts_no_rows_before_they_are_dealt_out(spark):
     rows = spark.range(10).selectExpr("id as deal_id", "id % 3 as version", "'NEW' as action")
     executed = current_deal_book(rows, ("deal_id",))._jdf.queryExecution().executedPlan().toString()
     assert "Sort" in executed.split("Exchange")[0] and "Sort" not in executed.split("Exchange")[1]
+
+
+def test_book_is_dealt_into_many_shares_whatever_the_session_sets(spark):
+    rows = spark.range(10).selectExpr("id as deal_id", "id % 3 as version", "'NEW' as action")
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) < DEAL_SHARES
+    executed = current_deal_book(rows, ("deal_id",))._jdf.queryExecution().executedPlan().toString()
+    assert executed.count("Exchange") == 1 and f", {DEAL_SHARES})" in executed.split("Exchange")[1]
