@@ -46,10 +46,14 @@ def latest_versions(deals: DataFrame) -> DataFrame:
     There are at least ``DEAL_SHARES`` shares, whatever number the session sets for
     its shuffles; Spark joins small ones up to its advisory size.
     """
-    latest_first = Window.partitionBy("deal_id").orderBy(F.col("version").desc())
     shares = max(DEAL_SHARES, int(deals.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    dealt = deals.hint("rebalance", shares, "deal_id")
-    ranked = dealt.withColumn("_rank", F.row_number().over(latest_first))
+    return top_versions(deals.hint("rebalance", shares, "deal_id"))
+
+
+def top_versions(deals: DataFrame) -> DataFrame:
+    """:func:`latest_versions` of rows that are already dealt out by ``deal_id``, which then stay where they are."""
+    latest_first = Window.partitionBy("deal_id").orderBy(F.col("version").desc())
+    ranked = deals.withColumn("_rank", F.row_number().over(latest_first))
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
